@@ -122,6 +122,9 @@ def _decode_fields_udf(values: pd.Series) -> pd.DataFrame:
     return frame
 
 
+_DECODE_FIELDS = _decode_fields_udf.asNondeterministic()
+
+
 def _variant_kind(node: Column, schema: Column) -> Column:
     return (
         F.when(node.isNull(), F.lit("missing"))
@@ -176,7 +179,9 @@ def with_payload_fields(
     )
     any_number = reduce(lambda a, b: a | b, [F.col(kind_col[n]) == "number" for n in fields])
     out = out.withColumn(flag, F.col(value).isNotNull() & (~parsed | any_number))
-    out = out.withColumn(helper, _decode_fields_udf(F.when(F.col(flag), F.col(value))))
+    # Marked non-deterministic so that filters on the results are not pushed below the helper,
+    # which would inline the field expressions and run the helper twice.
+    out = out.withColumn(helper, _DECODE_FIELDS(F.when(F.col(flag), F.col(value))))
     use_helper = F.col(flag)
     for name in fields:
         jvm_kind = F.col(kind_col[name])

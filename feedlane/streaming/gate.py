@@ -1,0 +1,66 @@
+"""The strict lateness gate for streams.
+
+Stream time belongs to a source partition and must carry across micro-batches and restarts, so it
+lives in Spark's checkpointed state, keyed by partition: the largest timestamp and the last offset
+seen. Each micro-batch's rows of a partition are sorted by offset; rows at or below the last offset
+are replays or copies and are dropped; the rest get their stream time and one late flag per window
+size. Work per group is bounded by the micro-batch size, which the source's trigger options cap.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from feedlane.operators.lateness import ONE_MINUTE, TEN_SECONDS
+
+_LONG_MIN = -(1 << 63)
+
+STATE_SCHEMA = T.StructType(
+    [T.StructField("max_ts_ms", T.LongType()), T.StructField("last_offset", T.LongType())]
+)
+
+
+def late_column(size_ms: int) -> str:
+    return f"late_{size_ms // 1000}s"
+
+
+def gate_rows(frame: pd.DataFrame, max_ts: int, last_offset: int, sizes) -> tuple[pd.DataFrame, int, int]:
+    """Apply the strict rule to one partition's new rows; returns rows, new max and last offset."""
+    fresh = frame[frame["offset"] > last_offset].drop_duplicates("offset").sort_values("offset")
+    if fresh.empty:
+        return fresh.assign(stream_time_ms=pd.Series(dtype="int64"), **{late_column(s): pd.Series(dtype=bool) for s in sizes}), max_ts, last_offset
+    ts = fresh["ts_ms"].to_numpy(dtype=np.int64)
+    stream = np.maximum(np.maximum.accumulate(ts), np.int64(max_ts))
+    out = fresh.assign(stream_time_ms=stream)
+    for size in sizes:
+        end = ts - np.mod(ts, size) + size
+        out[late_column(size)] = end <= stream
+    return out, int(stream[-1]), int(fresh["offset"].iloc[-1])
+
+
+def strict_gate(rows: DataFrame, sizes=(TEN_SECONDS, ONE_MINUTE)) -> DataFrame:
+    """Streaming rows (``partition``, ``offset``, ``ts_ms``, ...) with stream time and late flags."""
+    sizes = tuple(sizes)
+    out_schema = T.StructType(
+        rows.schema.fields
+        + [T.StructField("stream_time_ms", T.LongType())]
+        + [T.StructField(late_column(s), T.BooleanType()) for s in sizes]
+    )
+    names = [f.name for f in out_schema.fields]
+
+    def gate(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        max_ts, last_offset = state.get if state.exists else (_LONG_MIN, -1)
+        batch = pd.concat(list(frames), ignore_index=True)
+        kept, max_ts, last_offset = gate_rows(batch, max_ts, last_offset, sizes)
+        state.update((max_ts, last_offset))
+        yield kept[names]
+
+    return rows.groupBy("partition").applyInPandasWithState(
+        gate, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
