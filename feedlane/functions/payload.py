@@ -19,6 +19,7 @@ import json
 import re
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,15 +112,21 @@ def decode_fields(text, decoder=None):
     return tuple(out)
 
 
+_HELPER_COLUMNS = [f.name for f in _HELPER_SCHEMA.fields]
+
+
 @F.pandas_udf(_HELPER_SCHEMA)
 def _decode_fields_udf(values: pd.Series) -> pd.DataFrame:
-    decoder = _decoder()
-    rows = [decode_fields(v, decoder) if isinstance(v, str) else None for v in values]
-    columns = [f.name for f in _HELPER_SCHEMA.fields]
-    frame = pd.DataFrame([r if r is not None else (None,) * len(columns) for r in rows], columns=columns)
-    for flag in ("parsed", "exact", "is_object"):
-        frame[flag] = frame[flag].astype(object)
-    return frame
+    # Most inputs are null (rows the JVM already read); only the others are decoded.
+    columns = {name: np.full(len(values), None, dtype=object) for name in _HELPER_COLUMNS}
+    present = np.flatnonzero(values.notna().to_numpy())
+    if present.size:
+        decoder = _decoder()
+        texts = values.to_numpy()
+        for i in present:
+            for name, item in zip(_HELPER_COLUMNS, decode_fields(texts[i], decoder)):
+                columns[name][i] = item
+    return pd.DataFrame(columns)
 
 
 _DECODE_FIELDS = _decode_fields_udf.asNondeterministic()
@@ -140,21 +147,33 @@ def _variant_kind(node: Column, schema: Column) -> Column:
 def _exact_check(value: Column, parsed: Column) -> Column:
     """True when the value is one JSON value followed only by whitespace.
 
-    The variant parser stops after the first complete value. Parsed inside ``[...]`` the value must
-    give a one-element array; that is fooled only when the text after the first value starts with
-    ``]``, which the second parse inside ``{"k":...}`` rejects.
+    The variant parser stops after the first complete value. For an object (or array) the value,
+    with trailing whitespace removed, must end in its closing bracket, and dropping that bracket must
+    leave text that no longer parses: if it still parses, the first value ended earlier and other
+    text follows it. Scalars at the top level, which are rare, are parsed inside ``[...]`` (that
+    must give one element) and inside ``{"k":...}`` (which rejects a stray ``]`` after the value).
     """
+    trimmed = F.rtrim(value, F.lit(_WS_CHARS))
+    without_last = F.try_parse_json(F.substring(trimmed, F.lit(1), F.length(trimmed) - 1))
     in_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     one_element = in_array.isNotNull() & F.try_variant_get(in_array, "$[1]", "variant").isNull()
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}"))).isNotNull()
     return (
         F.when(~parsed, F.lit(False))
+        .when(_starts_with(value, "{"), trimmed.endswith("}") & without_last.isNull())
+        .when(_starts_with(value, "["), trimmed.endswith("]") & without_last.isNull())
         .when(~one_element, F.lit(False))
-        .when(F.instr(value, "]") == 0, F.lit(True))
         .otherwise(in_object)
     )
 
 
+def _starts_with(value: Column, bracket: str) -> Column:
+    return F.ltrim(value, F.lit(_WS_CHARS)).startswith(bracket)
+
+
+_WS_CHARS = " \t\n\r"
+
+
 def with_payload_fields(
     df: DataFrame, value: str = "value", fields=("bot", "site", "id"), exact: bool = False
 ) -> DataFrame:
@@ -162,48 +181,59 @@ def with_payload_fields(
 
     With ``exact=True`` it also adds ``json_exact`` (one JSON value and nothing but whitespace after
     it) and ``json_object`` (that value is an object), which the document id rule needs.
+
+    Every JVM-side result is computed before the Python helper, so the parsed variant is dropped
+    before rows are buffered for it; after the helper only small columns are combined.
     """
     tmp = "__payload_variant"
     helper = "__payload_helper"
     flag = "__payload_needs_helper"
-    node_col = {name: f"__payload_node_{name}" for name in fields}
-    kind_col = {name: f"__payload_kind_{name}" for name in fields}
+    node = {n: f"__payload_node_{n}" for n in fields}
+    jkind = {n: f"__payload_kind_{n}" for n in fields}
+    jtext = {n: f"__payload_text_{n}" for n in fields}
+    scratch = [tmp, helper, flag, *node.values(), *jkind.values(), *jtext.values()]
     # Each step is its own projection so that the parse and the path lookups run once per row.
     out = df.withColumn(tmp, F.try_parse_json(F.col(value)))
     parsed = F.col(tmp).isNotNull()
+    out = out.withColumns({node[n]: F.try_variant_get(F.col(tmp), FIELD_PATHS[n], "variant") for n in fields})
     out = out.withColumns(
-        {node_col[n]: F.try_variant_get(F.col(tmp), FIELD_PATHS[n], "variant") for n in fields}
+        {jkind[n]: _variant_kind(F.col(node[n]), F.schema_of_variant(F.col(node[n]))) for n in fields}
     )
     out = out.withColumns(
-        {kind_col[n]: _variant_kind(F.col(node_col[n]), F.schema_of_variant(F.col(node_col[n]))) for n in fields}
+        {
+            jtext[n]: F.when(
+                F.col(jkind[n]).isin("boolean", "string"), F.try_variant_get(F.col(node[n]), "$", "string")
+            )
+            for n in fields
+        }
     )
-    any_number = reduce(lambda a, b: a | b, [F.col(kind_col[n]) == "number" for n in fields])
+    any_number = reduce(lambda a, b: a | b, [F.col(jkind[n]) == "number" for n in fields])
     out = out.withColumn(flag, F.col(value).isNotNull() & (~parsed | any_number))
+    if exact:
+        scratch += ["__payload_exact", "__payload_object"]
+        out = out.withColumns(
+            {
+                "__payload_exact": _exact_check(F.col(value), parsed),
+                "__payload_object": parsed & _starts_with(F.col(value), "{"),
+            }
+        )
+    out = out.drop(tmp, *node.values())
     # Marked non-deterministic so that filters on the results are not pushed below the helper,
     # which would inline the field expressions and run the helper twice.
     out = out.withColumn(helper, _DECODE_FIELDS(F.when(F.col(flag), F.col(value))))
     use_helper = F.col(flag)
-    for name in fields:
-        jvm_kind = F.col(kind_col[name])
-        kind = F.when(use_helper, F.col(f"{helper}.{name}_kind")).otherwise(jvm_kind)
-        text = F.when(use_helper, F.col(f"{helper}.{name}_text")).otherwise(
-            F.when(jvm_kind.isin("boolean", "string"), F.try_variant_get(F.col(node_col[name]), "$", "string"))
-        )
-        out = out.withColumn(f"{name}_kind", kind).withColumn(f"{name}_text", text)
+    results = {}
+    for n in fields:
+        results[f"{n}_kind"] = F.when(use_helper, F.col(f"{helper}.{n}_kind")).otherwise(F.col(jkind[n]))
+        results[f"{n}_text"] = F.when(use_helper, F.col(f"{helper}.{n}_text")).otherwise(F.col(jtext[n]))
     if exact:
-        starts_object = F.col(value).rlike(r"^[ \t\n\r]*\{")
-        out = out.withColumn(
-            "json_exact",
-            F.when(use_helper, F.coalesce(F.col(f"{helper}.exact"), F.lit(False))).otherwise(
-                _exact_check(F.col(value), parsed)
-            ),
-        ).withColumn(
-            "json_object",
-            F.when(use_helper, F.coalesce(F.col(f"{helper}.is_object"), F.lit(False))).otherwise(
-                parsed & starts_object
-            ),
+        results["json_exact"] = F.when(use_helper, F.coalesce(F.col(f"{helper}.exact"), F.lit(False))).otherwise(
+            F.col("__payload_exact")
         )
-    return out.drop(tmp, helper, flag, *node_col.values(), *kind_col.values())
+        results["json_object"] = F.when(
+            use_helper, F.coalesce(F.col(f"{helper}.is_object"), F.lit(False))
+        ).otherwise(F.col("__payload_object"))
+    return out.withColumns(results).drop(*[c for c in scratch if c not in (tmp, *node.values())])
 
 
 def bot_class(kind: Column, text: Column) -> Column:
