@@ -159,9 +159,13 @@ def index_snapshot_merge(
     return spark.read.parquet(out_dir)
 
 
-def index_rejects(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Records without a readable document id, with a reason."""
-    return documents.index_rejects(_log(spark, data_dir), topic)
+def index_rejects(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, out_dir: str | None = None
+) -> DataFrame:
+    """Quarantine records without a readable document id, with a reason, as a table next to the index."""
+    out_dir = out_dir or session.fresh_dir(spark, "index-rejects")
+    documents.index_rejects(_log(spark, data_dir), topic).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def index_bulk_actions(

@@ -56,3 +56,18 @@ def test_keyed_partitions_and_dense_offsets(spark):
     for p in range(3):
         mine = sorted((r.msg_seq, r.offset) for r in pub if r.partition == p)
         assert [o for _, o in mine] == list(range(len(mine)))
+
+
+def test_kafka_starting_offsets(spark):
+    from feedlane.sources import kafka
+
+    positions = spark.createDataFrame([(0, 12), (2, 7)], "partition int, position long")
+    assert json_loads(kafka.starting_offsets("recentchange", positions)) == {"recentchange": {"0": 12, "2": 7}}
+    empty = spark.createDataFrame([], "partition int, position long")
+    assert kafka.starting_offsets("recentchange", empty, "latest") == "latest"
+
+
+def json_loads(text):
+    import json
+
+    return json.loads(text)
