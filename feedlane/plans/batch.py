@@ -177,8 +177,9 @@ def index_bulk_actions(
 
 def index_get(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Lookups by id, exactly as sent, in the index merged with the topic."""
-    snapshot = documents.index_snapshot_merge(load(spark, data_dir, "index_docs"), _log(spark, data_dir), topic)
-    return documents.index_get(load(spark, data_dir, "doc_requests"), snapshot)
+    requests = load(spark, data_dir, "doc_requests")
+    snapshot = documents.snapshot_for(requests, load(spark, data_dir, "index_docs"), _log(spark, data_dir), topic)
+    return documents.index_get(requests, snapshot)
 
 
 # --- published statistics ---------------------------------------------------------------------
