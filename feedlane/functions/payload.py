@@ -248,11 +248,11 @@ def bot_class(kind: Column, text: Column) -> Column:
         .when(kind == "boolean", F.when(text == "true", F.lit("bot")).otherwise(F.lit("non-bot")))
         .when(
             kind == "string",
-            F.when(text.rlike(r"^[\x00-\x20]*true[\x00-\x20]*$"), F.lit("bot")).otherwise(
+            F.when(text.rlike(r"^[\x00-\x20]*true[\x00-\x20]*\z"), F.lit("bot")).otherwise(
                 F.lit("non-bot")
             ),
         )
-        .when(kind == "integer", F.when(text.rlike(r"^-?0$"), F.lit("non-bot")).otherwise(F.lit("bot")))
+        .when(kind == "integer", F.when(text.rlike(r"^-?0\z"), F.lit("non-bot")).otherwise(F.lit("bot")))
         .otherwise(F.lit("non-bot"))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlane.functions import payload
 from feedlane.operators import lateness as L
-from feedlane.sources.log import DEFAULT_TOPIC, of_topic, once_per_coordinate, ts_ms
+from feedlane.sources.log import DEFAULT_TOPIC, distinct_copies, of_topic, ts_ms
 
 
 def events(log: DataFrame, topic: str = DEFAULT_TOPIC, keys=("bot_class", "site")) -> DataFrame:
@@ -30,7 +30,7 @@ def events(log: DataFrame, topic: str = DEFAULT_TOPIC, keys=("bot_class", "site"
         rows = payload.classify(rows)
     elif "site" in keys:
         rows = payload.key_by_site(rows)
-    return once_per_coordinate(rows.drop("value"))
+    return distinct_copies(rows.drop("value"))
 
 
 def times(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlane.functions import payload
-from feedlane.sources.log import DEFAULT_TOPIC, of_topic, once_per_coordinate
+from feedlane.sources.log import DEFAULT_TOPIC, distinct_copies, of_topic, once_per_coordinate
+
+# Payloads are read where records are scanned, and copies are removed from the narrow results.
+
+
+def _payloads(log: DataFrame, topic: str) -> DataFrame:
+    return of_topic(log, topic).select("partition", "offset", "value")
 
 
 def _coordinates(log: DataFrame, topic: str, *extra: str) -> DataFrame:
@@ -15,32 +21,24 @@ def _coordinates(log: DataFrame, topic: str, *extra: str) -> DataFrame:
 
 def classify_bot(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """One row per record with its bot class."""
-    return payload.classify(_coordinates(log, topic, "value")).select("partition", "offset", "bot_class")
+    return distinct_copies(payload.classify(_payloads(log, topic)).select("partition", "offset", "bot_class"))
 
 
 def key_by_site(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """One row per record with the site it is counted under."""
-    return payload.key_by_site(_coordinates(log, topic, "value")).select("partition", "offset", "site")
+    return distinct_copies(payload.key_by_site(_payloads(log, topic)).select("partition", "offset", "site"))
 
 
 def doc_id_payload(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """One row per record with its document id from ``meta.id``, null when rejected."""
-    return payload.with_doc_id(_coordinates(log, topic, "value")).select("partition", "offset", "doc_id")
+    return distinct_copies(payload.with_doc_id(_payloads(log, topic)).select("partition", "offset", "doc_id"))
 
 
 def json_fields(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Kind and text of ``bot``, ``server_name`` and ``meta.id`` per record."""
-    fields = payload.with_payload_fields(_coordinates(log, topic, "value"))
-    return fields.select(
-        "partition",
-        "offset",
-        "bot_kind",
-        "bot_text",
-        F.col("site_kind"),
-        F.col("site_text"),
-        "id_kind",
-        "id_text",
-    )
+    fields = payload.with_payload_fields(_payloads(log, topic))
+    columns = ["partition", "offset", "bot_kind", "bot_text", "site_kind", "site_text", "id_kind", "id_text"]
+    return distinct_copies(fields.select(*columns))
 
 
 def doc_id_coordinates(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -61,6 +61,17 @@ def once_per_coordinate(df: DataFrame, keys=("partition", "offset")) -> DataFram
     return df.dropDuplicates(list(keys))
 
 
+def distinct_copies(df: DataFrame) -> DataFrame:
+    """One row per coordinate for narrow rows derived from records (coordinates plus derived keys).
+
+    Copies at one coordinate are identical, so the rows derived from them are too, and a plain
+    ``distinct`` removes them. It groups on every column with no aggregate buffer, so Spark keeps it
+    a hash aggregate that combines on the map side; ``dropDuplicates`` on a subset would carry the
+    other columns as ``first()`` buffers and fall back to sorting when any of them is a string.
+    """
+    return df.distinct()
+
+
 def scan_records(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """One row per distinct (partition, offset) of the topic, envelope columns unchanged."""
     return once_per_coordinate(of_topic(log, topic)).select(*[f.name for f in ENVELOPE.fields])

@@ -74,3 +74,10 @@ def test_jvm_path_matches_python_reader(spark, data_root):
         ref = P.decode_fields(row.value)
         expected = (ref[3], ref[4], ref[5], ref[6], ref[7], ref[8], bool(ref[1]), bool(ref[0] and ref[2]))
         assert tuple(getattr(row, c) for c in cols) == expected, row.value
+
+
+def test_trimming_stops_at_u0020(spark):
+    # Made-up values: only characters up to U+0020 are trimmed, so NEL and NBSP keep "true" from matching.
+    values = ['{"bot":"\\ttrue\\n"}', '{"bot":"true\\u0085"}', '{"bot":"\\u00a0true"}', '{"bot":"true\\u0000"}']
+    got = _classes(spark, values)
+    assert [got[i][0] for i in range(4)] == ["bot", "non-bot", "non-bot", "bot"]
