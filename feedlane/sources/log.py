@@ -32,13 +32,19 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def read_log_stream(spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+# Files per micro-batch unless a job asks otherwise: a backlog is processed in bounded batches, so
+# the per-partition state updates of one batch stay bounded too.
+DEFAULT_FILES_PER_BATCH = 100
+
+
+def read_log_stream(
+    spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Read landed records as a stream of new files, with the envelope schema."""
     reader = spark.readStream.schema(ENVELOPE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch or DEFAULT_FILES_PER_BATCH)
     return reader.parquet(path)
 
 
