@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 # Field name -> JSON path of the three fields the jobs read.
 FIELD_PATHS = {"bot": "$.bot", "site": "$.server_name", "id": "$.meta.id"}
 
+# The kinds a payload field can have.
 KINDS = ("missing", "null", "boolean", "string", "integer", "fraction", "object", "array")
 
 _HELPER_SCHEMA = T.StructType(

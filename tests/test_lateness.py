@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from feedlane.operators import counts
 from feedlane.operators import lateness as L
-from feedlane.sources.log import ts_ms
 from tests.conftest import envelope_rows
 
 # One partition, 10-second windows: offsets with their record times in ms.
