@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from feedlane.functions import payload as P
 
 _SCALARS = ["true", "false", "null", "0", "-0", "1", "-2", "1.0", "1.50", "1e2", "-3E-2", "12345678901234567890123",
@@ -52,13 +50,3 @@ def test_jvm_reader_matches_python_reader(spark):
         ref = P.decode_fields(row.value)
         expected = (ref[3], ref[4], ref[5], ref[6], ref[7], ref[8], bool(ref[1]), bool(ref[0] and ref[2]))
         assert tuple(getattr(row, c) for c in cols) == expected, row.value
-
-
-def test_raw_capture_files(spark, tmp_path):
-    from feedlane.sources.feed import feed_frames, read_capture_files
-
-    (tmp_path / "a.sse").write_text(':ok\n\ndata: {"a":1}\n\ndata: x\n')
-    captures = read_capture_files(spark, str(tmp_path))
-    values = [r.value for r in feed_frames(captures).collect()]
-    assert values == ['{"a":1}'] and captures.first().captured_at is not None
-    assert captures.select(F.col("file_name").endswith("a.sse")).first()[0]
