@@ -44,7 +44,9 @@ _HELPER_SCHEMA = T.StructType(
     ]
 )
 
+# JSON whitespace: space, tab, line feed and carriage return.
 _JSON_WS = re.compile(r"[ \t\n\r]*")
+_WS_CHARS = " \t\n\r"
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -172,9 +174,6 @@ def _starts_with(value: Column, bracket: str) -> Column:
     return F.ltrim(value, F.lit(_WS_CHARS)).startswith(bracket)
 
 
-_WS_CHARS = " \t\n\r"
-
-
 def with_payload_fields(
     df: DataFrame, value: str = "value", fields=("bot", "site", "id"), exact: bool = False
 ) -> DataFrame:
