@@ -84,13 +84,14 @@ def late_records(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
 def stats_backfill(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, out_dir: str | None = None) -> DataFrame:
     """Backfill the three statistics with the keep policy and write each output's final values.
 
-    Returns the written records as topic, key_hex and value.
+    Returns the written records as topic, key_hex and value. ``out_dir`` must not exist yet; by
+    default a fresh folder under the work root is used.
     """
     session.prepare(spark)
     out_dir = out_dir or session.fresh_dir(spark, "stats-backfill")
     outputs = published.backfill(_log(spark, data_dir), topic, "keep")
     for name, frame in outputs.items():
-        frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        frame.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     written = [spark.read.parquet(f"{out_dir}/{name}") for name in outputs]
     union = written[0].unionByName(written[1]).unionByName(written[2])
     return union.select("topic", F.hex("key").alias("key_hex"), "value")
@@ -151,20 +152,26 @@ def index_upsert(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
 def index_snapshot_merge(
     spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the topic into the existing index and write the new full snapshot as a table."""
+    """Merge the topic into the existing index and write the new full snapshot as a table.
+
+    ``out_dir`` must not exist yet; by default a fresh folder under the work root is used.
+    """
     out_dir = out_dir or session.fresh_dir(spark, "index-snapshot")
     existing = load(spark, data_dir, "index_docs")
     snapshot = documents.index_snapshot_merge(existing, _log(spark, data_dir), topic)
-    snapshot.write.mode("overwrite").parquet(out_dir)
+    snapshot.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
 def index_rejects(
     spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, out_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine records without a readable document id, with a reason, as a table next to the index."""
+    """Quarantine records without a readable document id, with a reason, as a table next to the index.
+
+    ``out_dir`` must not exist yet; by default a fresh folder under the work root is used.
+    """
     out_dir = out_dir or session.fresh_dir(spark, "index-rejects")
-    documents.index_rejects(_log(spark, data_dir), topic).write.mode("overwrite").parquet(out_dir)
+    documents.index_rejects(_log(spark, data_dir), topic).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
