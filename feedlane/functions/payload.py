@@ -191,14 +191,14 @@ def with_payload_fields(
     node = {n: f"__payload_node_{n}" for n in fields}
     jkind = {n: f"__payload_kind_{n}" for n in fields}
     jtext = {n: f"__payload_text_{n}" for n in fields}
-    scratch = [tmp, helper, flag, *node.values(), *jkind.values(), *jtext.values()]
+    jschema = {n: f"__payload_schema_{n}" for n in fields}
+    scratch = [tmp, helper, flag, *node.values(), *jkind.values(), *jtext.values(), *jschema.values()]
     # Each step is its own projection so that the parse and the path lookups run once per row.
     out = df.withColumn(tmp, F.try_parse_json(F.col(value)))
     parsed = F.col(tmp).isNotNull()
     out = out.withColumns({node[n]: F.try_variant_get(F.col(tmp), FIELD_PATHS[n], "variant") for n in fields})
-    out = out.withColumns(
-        {jkind[n]: _variant_kind(F.col(node[n]), F.schema_of_variant(F.col(node[n]))) for n in fields}
-    )
+    out = out.withColumns({jschema[n]: F.schema_of_variant(F.col(node[n])) for n in fields})
+    out = out.withColumns({jkind[n]: _variant_kind(F.col(node[n]), F.col(jschema[n])) for n in fields})
     out = out.withColumns(
         {
             jtext[n]: F.when(
@@ -217,7 +217,7 @@ def with_payload_fields(
                 "__payload_object": parsed & _starts_with(F.col(value), "{"),
             }
         )
-    out = out.drop(tmp, *node.values())
+    out = out.drop(tmp, *node.values(), *jschema.values())
     # Marked non-deterministic so that filters on the results are not pushed below the helper,
     # which would inline the field expressions and run the helper twice.
     out = out.withColumn(helper, _DECODE_FIELDS(F.when(F.col(flag), F.col(value))))
@@ -233,7 +233,8 @@ def with_payload_fields(
         results["json_object"] = F.when(
             use_helper, F.coalesce(F.col(f"{helper}.is_object"), F.lit(False))
         ).otherwise(F.col("__payload_object"))
-    return out.withColumns(results).drop(*[c for c in scratch if c not in (tmp, *node.values())])
+    dropped = (tmp, *node.values(), *jschema.values())
+    return out.withColumns(results).drop(*[c for c in scratch if c not in dropped])
 
 
 def bot_class(kind: Column, text: Column) -> Column:
