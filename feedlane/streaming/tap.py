@@ -8,6 +8,7 @@ storing its position; the next run resumes from the checkpoint and prints nothin
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,21 @@ def start_tap(
     return writer.start()
 
 
+def stop_after_batch(query: StreamingQuery, poll_seconds: float = 0.2, timeout_seconds: float | None = None) -> None:
+    """Stop a running query between micro-batches: wait for the current batch to finish, then stop.
+
+    A batch that finished has stored its lines and position; should a new trigger start in the
+    instant before the stop, that batch is replayed by the next run and rewrites the same folders.
+    """
+    waited = 0.0
+    while query.isActive and query.status.get("isTriggerActive"):
+        if timeout_seconds is not None and waited >= timeout_seconds:
+            break
+        time.sleep(poll_seconds)
+        waited += poll_seconds
+    query.stop()
+
+
 def printed(spark: SparkSession, out: str) -> DataFrame:
     """Every line the tap printed: partition, offset and line."""
     lines = read_batches(spark, f"{out}/lines")
