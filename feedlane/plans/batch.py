@@ -89,12 +89,11 @@ def stats_backfill(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
     """
     session.prepare(spark)
     out_dir = out_dir or session.fresh_dir(spark, "stats-backfill")
-    outputs = published.backfill(_log(spark, data_dir), topic, "keep")
-    for name, frame in outputs.items():
-        frame.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    written = [spark.read.parquet(f"{out_dir}/{name}") for name in outputs]
-    union = written[0].unionByName(written[1]).unionByName(written[2])
-    return union.select("topic", F.hex("key").alias("key_hex"), "value")
+    records = published.backfill_records(_log(spark, data_dir), topic)
+    # One write, one folder per output topic: the three statistics share one scan and aggregate.
+    records.write.mode("errorifexists").partitionBy("topic").parquet(out_dir)
+    written = spark.read.parquet(out_dir)
+    return written.select("topic", F.hex("key").alias("key_hex"), "value")
 
 
 # --- per-record projections -------------------------------------------------------------------
