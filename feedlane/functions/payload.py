@@ -174,6 +174,22 @@ def _starts_with(value: Column, bracket: str) -> Column:
     return F.ltrim(value, F.lit(_WS_CHARS)).startswith(bracket)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer splits than there are cores.
+
+    Parsing payloads is the CPU-heavy step, and a small table stored as one Parquet row group scans
+    as a single task. Only then are its rows dealt round-robin to the session's default parallelism
+    before parsing. A large input already has more splits than cores and is left as it is, so
+    is a stream.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def with_payload_fields(
     df: DataFrame, value: str = "value", fields=("bot", "site", "id"), exact: bool = False
 ) -> DataFrame:
@@ -194,7 +210,7 @@ def with_payload_fields(
     jschema = {n: f"__payload_schema_{n}" for n in fields}
     scratch = [tmp, helper, flag, *node.values(), *jkind.values(), *jtext.values(), *jschema.values()]
     # Each step is its own projection so that the parse and the path lookups run once per row.
-    out = df.withColumn(tmp, F.try_parse_json(F.col(value)))
+    out = spread_small_input(df).withColumn(tmp, F.try_parse_json(F.col(value)))
     parsed = F.col(tmp).isNotNull()
     out = out.withColumns({node[n]: F.try_variant_get(F.col(tmp), FIELD_PATHS[n], "variant") for n in fields})
     out = out.withColumns({jschema[n]: F.schema_of_variant(F.col(node[n])) for n in fields})
