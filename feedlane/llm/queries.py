@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlane.llm import byte_pairs, inner_product, near_documents, near_vectors, packing
+from feedlane.llm import byte_pairs, inner_product, near_documents, near_vectors, packing, secret_scan, sharding
 from feedlane.llm.tables import read_table
+from feedlane.session import fresh_dir
 
 
 def _rank_file() -> str:
@@ -46,3 +47,42 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share 85 % of their three-word runs."""
     rule = near_documents.Rule(words=3, percent=85)
     return near_documents.near_document_groups(read_table(spark, folder, "documents"), rule)
+
+
+def spans_text(spans: str, kinds: tuple[str, ...] | None = None):
+    """``kind:start:end`` of each span, joined by commas; of the given kinds only, if any are given."""
+    chosen = F.col(spans) if kinds is None else F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _is_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
+def span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts per kind, a digest of the spans of these kinds, and all spans as text."""
+    counts = [F.size(F.filter("spans", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select(
+        "doc_id", *counts, F.sha2(spans_text("spans", kinds), 256).alias("base_sha256"), spans_text("spans").alias("spans")
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, with each distinct text scanned once; starts from an empty ledger."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.secrets_by_path(docs, fresh_dir(spark, "blob-ledger"))
+    return span_digest(found, ("assign", "access", "hex"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes, cut by language, source and length."""
+    docs = read_table(spark, folder, "documents")
+    dimensions = {
+        "language": F.pmod(F.xxhash64("lang"), F.lit(1024)),
+        "origin": F.pmod(F.xxhash64("source"), F.lit(1024)),
+        "length": F.length("text"),
+    }
+    placed = sharding.shard_documents(docs, 24, dimensions)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
