@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlane.llm import byte_pairs, inner_product, near_documents, near_vectors, packing, secret_scan, sharding
+from feedlane.llm import (
+    byte_pairs,
+    inner_product,
+    near_documents,
+    near_vectors,
+    packing,
+    personal_data,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 from feedlane.llm.tables import read_table
 from feedlane.session import fresh_dir
 
@@ -86,3 +96,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from labels outside the held-out fifth."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.train_on_sample(docs, labels.where(~toxicity.held_out()))
+    scored = toxicity.score_documents(docs, model)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", predicted)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    found = personal_data.personal_spans(read_table(spark, folder, "documents"))
+    return span_digest(found, ("email", "ip", "card", "phone"))
