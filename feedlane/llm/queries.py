@@ -18,6 +18,7 @@ from feedlane.llm import (
     sharding,
     toxicity,
 )
+from feedlane.llm import repeated_lines as repeated_lines_of
 from feedlane.llm.tables import read_table
 from feedlane.session import fresh_dir
 
@@ -111,3 +112,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     found = personal_data.personal_spans(read_table(spark, folder, "documents"))
     return span_digest(found, ("email", "ip", "card", "phone"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat earlier ones exactly or up to one edit."""
+    found = repeated_lines_of.without_repeated_lines(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "lines", "dropped_lines", "near_links", "text")
