@@ -22,7 +22,7 @@ _UNEVEN_SPACE = re.compile(r"\A |\s | \s| \Z|\0")
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 #: Texts are handled in blocks of this many characters; remembered words are dropped beyond the limit.
 BLOCK_CHARS = 4_000_000
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -152,39 +152,35 @@ def text_blocks(texts: Iterable[str | None]) -> Iterator[list[list[str]]]:
 class TextEncoder:
     """Ids of whole texts, given an encoder for lists of pieces.
 
-    Only pieces that are not remembered from earlier texts are encoded, a block of texts at a time.
+    Only words that are not remembered from earlier texts are encoded, a block of texts at a time.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]]):
         self.encode_pieces = encode_pieces
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        # Letters after an optional space are one piece, which needs no pattern.
-        split = [(word,) if word[1:].isalpha() and word[0] == " " else SPLIT.findall(word) for word in words]
-        new = list(set().union(*split).difference(self.pieces))
+        known = self.known
+        # Letters after a space are one piece, which needs no pattern.
+        split = [(w, SPLIT.findall(w)) for w in words if not (w[0] == " " and w[1:].isalpha())]
+        whole = {w for w in words if w[0] == " " and w[1:].isalpha()}
+        new = list(whole.union(*[pieces for _, pieces in split]).difference(known))
         ids = self.encode_pieces(new)
         packed = np.array([i for found in ids for i in found], np.int32).tobytes()
         at = 0
         for piece, found in zip(new, ids):
-            self.pieces[piece] = packed[at : (at := at + 4 * len(found))]
-        for word, found in zip(words, split):
-            self.words[word] = b"".join([self.pieces[piece] for piece in found])
+            known[piece] = packed[at : (at := at + 4 * len(found))]
+        known.update([(w, b"".join([known[piece] for piece in pieces])) for w, pieces in split])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         for block in text_blocks(texts):
-            new = set().union(*block).difference(self.words)
-            if len(self.words) > REMEMBERED:
-                new = set().union(*block)
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            new = set().union(*block).difference(self.known)
             if new:
                 self._learn(list(new))
             for words in block:
-                yield np.frombuffer(b"".join([self.words[word] for word in words]), np.int32)
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -234,16 +230,34 @@ def _rows(doc_ids: pa.Array, encoded: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([doc_ids, pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
 
 
+class TokenBytes:
+    """All tokens of a vocabulary end to end, to copy the bytes of many ids at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.content = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array([len(token) for token in tokens])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.content[np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(total)].tobytes()
+
+
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that a row's ``ids`` stand for."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
     fields = encoded.schema.simpleString()[len("struct<") : -1]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in ranks.value.items()}.__getitem__
+        tokens = TokenBytes(ranks.value)
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("ids"))
-            decoded = [b"".join(map(token, row.values.to_pylist())) if row.is_valid else None for row in ids]
+            decoded = [tokens.decode(row.values.to_numpy()) if row.is_valid else None for row in ids]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"]
             )

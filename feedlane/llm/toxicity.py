@@ -118,15 +118,15 @@ def _fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def train(texts: list[str | None], labels: list[int]) -> Model:
     """Learn dictionaries and weights from labelled texts.
 
-    The texts are halved: each half is scored with dictionaries from the other, so that the weights
-    see words as new texts will show them. The final dictionaries come from all texts.
+    Each quarter of the texts is scored with dictionaries from the others, so that the weights see
+    words as new texts will show them. The final dictionaries come from all texts.
     """
     marks = np.array(labels, int)
     if len(set(labels)) < 2:  # nothing to tell apart
         chance = math.log((marks.sum() + 0.5) / (len(marks) - marks.sum() + 0.5))
         return Model([], [], np.array([chance] + [0.0] * 2 * len(SAVINGS)))
     features = np.zeros((len(texts), 2 * len(SAVINGS)))
-    folds = np.arange(len(texts)) % 4
+    folds = np.random.default_rng(0).permutation(len(texts)) % 4
     for fold in range(4):
         rest = folds != fold
         scorer = Scorer(Model(*_contrasting([t for t, r in zip(texts, rest) if r], marks[rest]), np.zeros(1)))
