@@ -90,14 +90,20 @@ def within_edits(long: Column, short: Column, edits: int) -> Column:
     advance the band by a character. The distance is read along the diagonal that ends at the last
     characters of both lines.
     """
-    width = 2 * edits + 1
-    mask = (1 << width) - 1
     # One entry per character, also for those outside the basic plane.
     a = F.regexp_extract_all(long, F.lit("(?s)."), F.lit(0))
     b = F.regexp_extract_all(short, F.lit("(?s)."), F.lit(0))
     padding = F.array_repeat(F.lit(None).cast("string"), edits)
-    padded = F.concat(padding, a, padding)
-    gap = F.length(long) - F.length(short)
+    # A list of one value stands in for a variable, so that the lines are split once.
+    split = F.array(F.struct(F.concat(padding, a, padding).alias("padded"), b.alias("b")))
+    return F.transform(split, lambda pair: _band_distance(pair["padded"], pair["b"], edits))[0] <= edits
+
+
+def _band_distance(padded: Column, b: Column, edits: int) -> Column:
+    """The distance of two lists of characters; the longer has ``edits`` nulls on either side."""
+    width = 2 * edits + 1
+    mask = (1 << width) - 1
+    gap = F.size(padded) - 2 * edits - F.size(b)
 
     def column(state: Column, place: Column) -> Column:
         equal = F.lit(0)
@@ -121,13 +127,12 @@ def within_edits(long: Column, short: Column, edits: int) -> Column:
 
             return F.transform(F.array(kept), shifted)[0]
 
-        # A list of one value stands in for a variable, so that it is computed once.
         return F.transform(F.array(equal), advance)[0]
 
     rising = mask & ~((1 << edits) - 1)
     first = F.struct(F.lit(rising).alias("up"), F.lit(0).alias("down"), gap.alias("distance"))
-    steps = F.when(F.length(short) > 0, F.sequence(F.lit(1), F.length(short))).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(steps, first, column, lambda state: state["distance"]) <= edits
+    steps = F.when(F.size(b) > 0, F.sequence(F.lit(1), F.size(b))).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(steps, first, column, lambda state: state["distance"])
 
 
 def near_lines(docs: DataFrame, edits: int) -> DataFrame:
