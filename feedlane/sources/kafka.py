@@ -24,16 +24,15 @@ PRODUCER_OPTIONS = {
 }
 
 
-def starting_offsets(topic: str, positions: DataFrame, reset: str = "earliest") -> str:
+def starting_offsets(topic: str, positions: DataFrame, partitions: int, reset: str = "earliest") -> str:
     """``startingOffsets`` JSON from a group's positions (``partition``, ``position``).
 
-    One row per partition, so the positions are collected. Partitions without a position start at
-    the reset policy (-2 is earliest, -1 latest, as the connector expects).
+    The connector wants every one of the topic's ``partitions`` named. Those without a position get
+    the reset policy: -2 for earliest, -1 for latest. One row per partition is collected.
     """
-    rows = positions.select("partition", "position").collect()
-    if not rows:
-        return reset
-    return json.dumps({topic: {str(r.partition): int(r.position) for r in rows}})
+    offsets = dict.fromkeys(range(partitions), {"earliest": -2, "latest": -1}[reset])
+    offsets.update((r.partition, r.position) for r in positions.select("partition", "position").collect())
+    return json.dumps({topic: {str(partition): int(offset) for partition, offset in sorted(offsets.items())}})
 
 
 def _envelope(raw: DataFrame) -> DataFrame:

@@ -62,12 +62,25 @@ def test_kafka_starting_offsets(spark):
     from feedlane.sources import kafka
 
     positions = spark.createDataFrame([(0, 12), (2, 7)], "partition int, position long")
-    assert json_loads(kafka.starting_offsets("recentchange", positions)) == {"recentchange": {"0": 12, "2": 7}}
+    assert json_loads(kafka.starting_offsets("recentchange", positions, 4)) == {
+        "recentchange": {"0": 12, "1": -2, "2": 7, "3": -2}
+    }
     empty = spark.createDataFrame([], "partition int, position long")
-    assert kafka.starting_offsets("recentchange", empty, "latest") == "latest"
+    assert json_loads(kafka.starting_offsets("recentchange", empty, 2, "latest")) == {"recentchange": {"0": -1, "1": -1}}
 
 
 def json_loads(text):
     import json
 
     return json.loads(text)
+
+
+def test_unicode_line_separators_stay_inside_a_value(spark):
+    from pyspark.sql import functions as F
+
+    from feedlane.sources.feed import frame_values
+
+    for mark in ("\u2028", "\u2029", "\x85"):
+        value = '{"t":"a%sdata: b"}' % mark
+        frame = spark.createDataFrame([(f"data: {value}\n\n",)], "body string")
+        assert frame.select(frame_values(F.col("body"))).first()[0] == [value]

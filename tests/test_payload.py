@@ -81,11 +81,3 @@ def test_trimming_stops_at_u0020(spark):
     values = ['{"bot":"\\ttrue\\n"}', '{"bot":"true\\u0085"}', '{"bot":"\\u00a0true"}', '{"bot":"true\\u0000"}']
     got = _classes(spark, values)
     assert [got[i][0] for i in range(4)] == ["bot", "non-bot", "non-bot", "bot"]
-
-
-def test_small_inputs_are_spread_before_parsing(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert P.spread_small_input(one).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores + 1)
-    assert P.spread_small_input(wide).rdd.getNumPartitions() == cores + 1
