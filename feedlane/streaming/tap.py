@@ -12,28 +12,27 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlane.sources.log import DEFAULT_TOPIC, ENVELOPE, of_topic, read_log_stream
-from feedlane.sources.positions import RESET_OF_GROUP, group_positions, next_positions, tap_lines
+from feedlane.sources.log import DEFAULT_TOPIC, of_topic, read_log_stream
+from feedlane.sources.positions import RESET_OF_GROUP, tap_lines
 from feedlane.streaming.batches import read_batches, write_batch
+from feedlane.streaming.group import commits_after, next_commit_seq, since, start_positions
+from feedlane.streaming.seen import SeenOffsets
 
 
 class TapBatch:
-    def __init__(self, out: str, group: str, on_written: Callable[[int], None] | None = None):
+    def __init__(self, out: str, group: str, on_written: Callable[[int], None] | None = None, commit_seq: int = 0):
         self.out = out.rstrip("/")
         self.group = group
+        self.commit_seq = commit_seq
         self.on_written = on_written
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        once = batch.dropDuplicates(["topic", "partition", "offset"])
+        seen = SeenOffsets(f"{self.out}/seen")
+        once = seen.unseen(batch, batch_id).dropDuplicates(["topic", "partition", "offset"])
         write_batch(tap_lines(once), f"{self.out}/lines", batch_id)
-        commits = next_positions(once).select(
-            F.lit(self.group).alias("group_id"), "topic", "partition",
-            F.col("position").alias("committed_offset"), F.current_timestamp().alias("committed_at"),
-        )
-        write_batch(commits, f"{self.out}/commits", batch_id)
+        write_batch(commits_after(seen.add(batch, batch_id), self.group, self.commit_seq + batch_id), f"{self.out}/commits", batch_id)
         if self.on_written is not None:
             self.on_written(batch_id)
 
@@ -46,16 +45,12 @@ def start_tap(
 ) -> StreamingQuery:
     """Start the tap consumer on the landed topic folder ``source``."""
     reset = reset or RESET_OF_GROUP.get(group, "earliest")
-    positions = F.broadcast(group_positions(commits, group, topic))
+    start = start_positions(spark, source, commits, f"{out.rstrip('/')}/start", topic, group, reset, glob)
     stream = of_topic(read_log_stream(spark, source, glob=glob, files_per_batch=files_per_batch), topic)
-    joined = stream.join(positions, "partition", "left")
-    kept = joined.where(
-        F.when(F.col("position").isNull(), F.lit(reset == "earliest")).otherwise(F.col("offset") >= F.col("position"))
-    )
     writer = (
-        kept.select(*[f.name for f in ENVELOPE.fields])
+        since(stream, start)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(TapBatch(out, group, on_written))
+        .foreachBatch(TapBatch(out, group, on_written, next_commit_seq(commits)))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
