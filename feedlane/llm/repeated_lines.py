@@ -17,6 +17,8 @@ MIN_CHARS = 16
 BROADCAST_IDS = 1_000_000
 #: Letters whose counts rule out most pairs before any text is read.
 _COUNTED = "etnaio"
+#: More characters, counted only for lines that are read again.
+_ALSO_COUNTED = ("srhldc", "umpgfw", "ybvk .", "012345", "6789,-")
 
 
 def lines_of(text: str = "text") -> Column:
@@ -64,22 +66,22 @@ def probe_keys(line: Column, edits: int) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
-def _letter_counts(line: Column) -> Column:
-    """The counts of a few letters in one number, ten bits each."""
+def _letter_counts(line: Column, letters: str = _COUNTED) -> Column:
+    """The counts of six letters in one number, ten bits each."""
     total = F.lit(0).cast("long")
-    for place, letter in enumerate(_COUNTED):
+    for place, letter in enumerate(letters):
         count = F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
         total = total + F.shiftleft((count % 1024).cast("long"), 10 * place)
     return total
 
 
-def _alike_counts(a: str, b: str, edits: int) -> Column:
-    """An edit changes at most two letter counts by one each."""
+def _count_gap(a: Column, b: Column) -> Column:
+    """How far the letter counts of two lines are apart; an edit changes at most two of them by one each."""
     total = F.lit(0)
     for place in range(len(_COUNTED)):
         apart = F.abs((F.shiftright(a, 10 * place) % 1024) - (F.shiftright(b, 10 * place) % 1024))
         total = total + F.least(apart, 1024 - apart)
-    return total <= 2 * edits
+    return total
 
 
 def within_edits(long: Column, short: Column, edits: int) -> Column:
@@ -151,15 +153,20 @@ def near_lines(docs: DataFrame, edits: int) -> DataFrame:
     distinct = saved(keyed.groupBy("id").agg(F.first("keys").alias("keys")), "line-keys")
     index = distinct.select(F.explode("keys.own").alias("key"), F.col("id").alias("a"), F.col("keys.counts").alias("counts_a"))
     probes = distinct.select(F.explode("keys.sought").alias("key"), F.col("id").alias("b"), F.col("keys.counts").alias("counts_b"))
-    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & _alike_counts("counts_a", "counts_b", edits))
+    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & (_count_gap(F.col("counts_a"), F.col("counts_b")) <= 2 * edits))
     pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = F.broadcast(ids) if pairs.count() * 2 <= BROADCAST_IDS else ids
     texts = lines.select(F.xxhash64("line").alias("id"), "line").join(wanted, "id", "left_semi")
-    texts = saved(texts.dropDuplicates(["id"]), "line-texts")
-    left, right = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
-    both = pairs.join(left, "a").join(right, "b")
+    counts = F.array(*[_letter_counts(F.col("line"), letters) for letters in (_COUNTED, *_ALSO_COUNTED)])
+    texts = saved(texts.dropDuplicates(["id"]).withColumn("counts", counts), "line-texts")
+    left, right = texts.toDF("a", "line_a", "counts_a"), texts.toDF("b", "line_b", "counts_b")
+    # Pairs are few bytes but much work, so they are dealt by number and not by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = pairs.repartition(tasks, "a", "b").join(left, "a").join(right, "b")
+    gaps = [_count_gap(F.col("counts_a")[i], F.col("counts_b")[i]) for i in range(1 + len(_ALSO_COUNTED))]
+    both = both.where(sum(gaps, F.lit(0)) <= 2 * edits)
     a_longer = F.length("line_a") >= F.length("line_b")
     long = F.when(a_longer, F.col("line_a")).otherwise(F.col("line_b"))
     short = F.when(a_longer, F.col("line_b")).otherwise(F.col("line_a"))
