@@ -115,6 +115,6 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without the lines that repeat earlier ones exactly or up to one edit."""
+    """Every document's text without the lines that repeat earlier ones exactly or up to a changed word."""
     found = repeated_lines_of.without_repeated_lines(read_table(spark, folder, "documents"))
     return found.select("doc_id", "lines", "dropped_lines", "near_links", "text")

@@ -1,4 +1,4 @@
-"""Remove lines that repeat others exactly or within a few edits, found by a join on line segments.
+"""Remove lines that repeat others exactly or within a few edits, found by a join on shared parts.
 
 Everything here is DataFrame and SQL functions; texts never leave the JVM.
 """
@@ -13,6 +13,10 @@ from feedlane.llm.tables import saved
 
 #: Shorter lines repeat by chance and are left alone.
 MIN_CHARS = 16
+#: Edits between two near lines: enough for a changed word of common length.
+EDITS = 5
+#: Characters of the shorter line for each edit, so that short lines that differ in meaning stay.
+CHARS_PER_EDIT = 10
 #: Ids of lines to look up are broadcast up to this number (8 MB) and joined by shuffle beyond it.
 BROADCAST_IDS = 1_000_000
 #: Letters whose counts rule out most pairs before any text is read.
@@ -25,45 +29,76 @@ def lines_of(text: str = "text") -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
 
-def _segment(index: int, length: Column, edits: int) -> tuple[Column, Column]:
+def allowed_edits(length: Column, edits: int) -> Column:
+    """How many edits a line of this length may be away from one that is no shorter."""
+    return F.least(F.lit(edits), F.floor(length / CHARS_PER_EDIT).cast("int"))
+
+
+def _segment(index: Column, length: Column, edits: Column) -> tuple[Column, Column]:
     """Start (from 1) and length of one of ``edits + 1`` near-equal segments of a line."""
-    count = edits + 1
-    short = F.floor(length / count).cast("int")
-    longer = F.greatest(F.lit(0), F.lit(index - count) + length % count)
-    return (index * short + longer + 1).cast("int"), short + F.when(index >= count - length % count, 1).otherwise(0)
+    short = F.floor(length / (edits + 1)).cast("int")
+    longer = F.greatest(F.lit(0), index - edits - 1 + length % (edits + 1))
+    size = short + F.when(index > edits - length % (edits + 1), 1).otherwise(0)
+    return index * short + longer + 1, size
 
 
-def _key(index: int, length: Column, part: Column) -> Column:
-    return F.xxhash64(F.lit(index), length, part)
+def _everywhere(length: Column, edits: int) -> Column:
+    return F.lit(edits)
 
 
-def index_keys(line: Column, edits: int) -> Column:
-    """One key per segment: its number, the line's length and the segment's text."""
-    length = F.length(line)
-    keys = []
-    for index in range(edits + 1):
-        start, size = _segment(index, length, edits)
-        keys.append(_key(index, length, F.substring(line, start, size)))
-    return F.array(*keys)
+def index_keys(line: Column, edits: int, allowed=_everywhere) -> Column:
+    """One key per segment: its number, the line's length and the segment's text.
 
+    ``allowed(length, edits)`` gives the edits for lines of a length, ``edits`` at most.
+    """
+    return _segment_keys(line, [(0, index, 0) for index in range(edits + 1)], edits, allowed)
 
-def probe_keys(line: Column, edits: int) -> Column:
-    """Keys under which any line at most ``edits`` away, and no longer, has left a segment.
+
+def probe_keys(line: Column, edits: int, allowed=_everywhere) -> Column:
+    """Keys under which any line within the allowed edits, and no longer, has left a segment.
 
     A segment that survived all edits has moved by no more than the edits before it, seen from the
     left, and no more than those after it, seen from the right. Few starts satisfy both.
     """
-    length = F.length(line)
-    keys = []
+    places = []
     for shorter in range(edits + 1):
-        other = length - shorter
         for index in range(edits + 1):
-            start, size = _segment(index, other, edits)
             rest = edits - index
-            for move in range(max(-index, shorter - rest), min(index, shorter + rest) + 1):
-                inside = (start + move >= 1) & (start + move + size - 1 <= length)
-                keys.append(F.when(inside, _key(index, other, F.substring(line, start + move, size))))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+            places += [(shorter, index, move) for move in range(max(-index, shorter - rest), min(index, shorter + rest) + 1)]
+    return F.array_distinct(_segment_keys(line, places, edits, allowed))
+
+
+def _segment_keys(line: Column, places: list[tuple[int, int, int]], edits: int, allowed) -> Column:
+    """Keys for places: how much shorter the other line is, which of its segments, and how far that moved."""
+
+    def key(place: Column) -> Column:
+        shorter, index, move = place[0], place[1], place[2]
+        other = F.length(line) - shorter
+        most = allowed(other, edits)
+        start, size = _segment(index, other, most)
+        inside = (start + move >= 1) & (start + move + size - 1 <= F.length(line))
+        reached = most >= F.greatest(shorter, index + F.abs(move - shorter))
+        return F.when(reached & inside, F.xxhash64(index, other, F.substring(line, start + move, size)))
+
+    return F.array_compact(F.transform(F.lit([list(place) for place in places]), key))
+
+
+def word_keys(line: Column, edits: int) -> Column:
+    """Keys of the longest pairs of neighbouring words, up to ``3 * edits + 1`` of them.
+
+    An edit changes at most three pairs, when it joins or parts two words. So of two lines within
+    ``edits``, one of which has more than ``3 * edits`` different pairs, both keep the first pair they
+    share, in an order common to all lines. Longer pairs are rarer and come first.
+    """
+    words = F.split(line, " ", -1)
+    following = F.slice(words, F.lit(2), F.size(words))
+
+    def key(word: Column, after: Column) -> Column:
+        size = F.least(F.length(word) + F.length(after), F.lit(100)).cast("long")
+        return F.shiftrightunsigned(F.xxhash64(word, after), 8) - F.shiftleft(size, 56)
+
+    pairs = F.filter(F.zip_with(words, following, key), lambda k: k.isNotNull())
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, 3 * edits + 1)
 
 
 def _letter_counts(line: Column, letters: str = _COUNTED) -> Column:
@@ -85,7 +120,12 @@ def _count_gap(a: Column, b: Column) -> Column:
 
 
 def within_edits(long: Column, short: Column, edits: int) -> Column:
-    """Whether two lines are at most ``edits`` apart; ``long`` must not be the shorter one.
+    """Whether two lines are at most ``edits`` apart; ``long`` must not be the shorter one."""
+    return edit_distance(long, short, edits) <= edits
+
+
+def edit_distance(long: Column, short: Column, edits: int) -> Column:
+    """The distance of two lines if it is at most ``edits``, else any larger number.
 
     Bit-parallel edit distance in a band: a number holds, for the cells around the diagonal, where
     the distance rises or falls from one cell to the next, so that a few operations on whole numbers
@@ -98,7 +138,7 @@ def within_edits(long: Column, short: Column, edits: int) -> Column:
     padding = F.array_repeat(F.lit(None).cast("string"), edits)
     # A list of one value stands in for a variable, so that the lines are split once.
     split = F.array(F.struct(F.concat(padding, a, padding).alias("padded"), b.alias("b")))
-    return F.transform(split, lambda pair: _band_distance(pair["padded"], pair["b"], edits))[0] <= edits
+    return F.transform(split, lambda pair: _band_distance(pair["padded"], pair["b"], edits))[0]
 
 
 def _band_distance(padded: Column, b: Column, edits: int) -> Column:
@@ -138,29 +178,31 @@ def _band_distance(padded: Column, b: Column, edits: int) -> Column:
 
 
 def near_lines(docs: DataFrame, edits: int) -> DataFrame:
-    """``a, b``: ids of different lines at most ``edits`` apart, each pair once.
+    """``a, b``: ids of different lines within ``allowed_edits`` of each other, each pair once.
 
-    An id is the 64-bit hash of a line of at least MIN_CHARS characters.
+    An id is the 64-bit hash of a line of at least MIN_CHARS characters. Lines of many words meet in
+    pairs of words, which are the same wherever edits move them; lines of few words meet in segments.
     """
     lines = docs.select(F.explode(lines_of()).alias("line")).where(F.length("line") >= MIN_CHARS)
+    distinct = saved(lines.select(F.xxhash64("line").alias("id"), "line").dropDuplicates(["id"]), "lines")
     line = F.col("line")
-    keyed = lines.select(
-        F.xxhash64("line").alias("id"),
-        F.struct(
-            _letter_counts(line).alias("counts"), index_keys(line, edits).alias("own"), probe_keys(line, edits).alias("sought")
-        ).alias("keys"),
-    )
-    distinct = saved(keyed.groupBy("id").agg(F.first("keys").alias("keys")), "line-keys")
-    index = distinct.select(F.explode("keys.own").alias("key"), F.col("id").alias("a"), F.col("keys.counts").alias("counts_a"))
-    probes = distinct.select(F.explode("keys.sought").alias("key"), F.col("id").alias("b"), F.col("keys.counts").alias("counts_b"))
-    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & (_count_gap(F.col("counts_a"), F.col("counts_b")) <= 2 * edits))
-    pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    keyed = distinct.select("id", _letter_counts(line).alias("counts"), word_keys(line, edits).alias("pairs"), "line")
+    few = keyed.where(F.size("pairs") <= 3 * edits)
+
+    def under(frame: DataFrame, keys: Column, side: str) -> DataFrame:
+        return frame.select(F.explode(keys).alias("key"), F.col("id").alias(side), F.col("counts").alias(f"counts_{side}"))
+
+    alike = _count_gap(F.col("counts_a"), F.col("counts_b")) <= 2 * edits
+    by_words = under(keyed, F.col("pairs"), "a").join(under(keyed, F.col("pairs"), "b"), "key").where((F.col("a") < F.col("b")) & alike)
+    own, sought = index_keys(line, edits, allowed_edits), probe_keys(line, edits, allowed_edits)
+    by_segments = under(few, own, "a").join(under(few, sought, "b"), "key").where((F.col("a") != F.col("b")) & alike)
+    met = by_words.select("a", "b").unionByName(by_segments.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    pairs = saved(met.distinct(), "line-pairs")
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = F.broadcast(ids) if pairs.count() * 2 <= BROADCAST_IDS else ids
-    texts = lines.select(F.xxhash64("line").alias("id"), "line").join(wanted, "id", "left_semi")
-    counts = F.array(*[_letter_counts(F.col("line"), letters) for letters in (_COUNTED, *_ALSO_COUNTED)])
-    texts = saved(texts.dropDuplicates(["id"]).withColumn("counts", counts), "line-texts")
+    counts = F.array(*[_letter_counts(line, letters) for letters in (_COUNTED, *_ALSO_COUNTED)])
+    texts = saved(distinct.join(wanted, "id", "left_semi").withColumn("counts", counts), "line-texts")
     left, right = texts.toDF("a", "line_a", "counts_a"), texts.toDF("b", "line_b", "counts_b")
     # Pairs are few bytes but much work, so they are dealt by number and not by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -170,14 +212,15 @@ def near_lines(docs: DataFrame, edits: int) -> DataFrame:
     a_longer = F.length("line_a") >= F.length("line_b")
     long = F.when(a_longer, F.col("line_a")).otherwise(F.col("line_b"))
     short = F.when(a_longer, F.col("line_b")).otherwise(F.col("line_a"))
-    return saved(both.where(within_edits(long, short, edits)).select("a", "b"), "line-links")
+    near = edit_distance(long, short, edits) <= allowed_edits(F.length(short), edits)
+    return saved(both.where(near).select("a", "b"), "line-links")
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """The documents, each with its text less the lines that an earlier one repeats.
 
     Adds ``lines, dropped_lines, near_links``: how many lines the text had, how many were removed,
-    and how many other lines are within ``edits`` of one of its own. Lines linked by edits or equal
+    and how many other lines are near one of its own: within ``edits``, and a tenth of the shorter. Lines linked by edits or equal
     form a class, and the first in order of ``doc_id`` and place stays. Shorter lines than MIN_CHARS
     always stay. Null texts stay null; a text whose lines are all repeated becomes empty.
     """
