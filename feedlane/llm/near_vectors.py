@@ -20,9 +20,10 @@ BLOCK = 512
 
 @dataclass(frozen=True)
 class Search:
-    """``neighbours`` are kept per vector while the graph is refined, at most ``rounds`` times.
+    """``neighbours`` outside its own group are kept per vector while the graph is refined.
 
-    Refinement ends when ``audited`` sampled vectors have found ``recall`` of their true links.
+    Refinement ends when ``audited`` sampled vectors have found ``recall`` of their true links, or
+    after ``rounds``.
     """
 
     neighbours: int = 10
@@ -62,14 +63,15 @@ def _matrix(units: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(u.ljust(length, b"\0") for u in units), np.float64).reshape(len(units), -1)
 
 
-def _nearest(ids: np.ndarray, units: np.ndarray, count: int) -> pd.DataFrame:
-    """The ``count`` nearest others of each vector in a small group."""
+def _nearest(ids: np.ndarray, units: np.ndarray, parts: np.ndarray, count: int) -> pd.DataFrame:
+    """The ``count`` nearest of each vector among those of other parts."""
     likeness = units @ units.T
-    np.fill_diagonal(likeness, -2)
+    likeness[parts[:, None] == parts[None, :]] = -2
     count = min(count, len(ids) - 1)
     best = np.argpartition(-likeness, count - 1, axis=1)[:, :count]
     at = np.repeat(np.arange(len(ids)), count)
-    return pd.DataFrame({"a": ids[at], "b": ids[best.ravel()], "likeness": likeness[at, best.ravel()]})
+    found = pd.DataFrame({"a": ids[at], "b": ids[best.ravel()], "likeness": likeness[at, best.ravel()]})
+    return found[found["likeness"] > -2]
 
 
 def _neighbours_in(keys: list[str], count: int):
@@ -78,7 +80,7 @@ def _neighbours_in(keys: list[str], count: int):
         for group in runs(frames, keys):
             group = group.drop_duplicates("vec_id")
             if len(group) > 1:
-                found.append(_nearest(group["vec_id"].to_numpy(), _matrix(group["unit"]), count))
+                found.append(_nearest(group["vec_id"].to_numpy(), _matrix(group["unit"]), group["part"].to_numpy(), count))
             if len(found) > 500:
                 yield pd.concat(found)
                 found = []
@@ -95,25 +97,34 @@ def _closest(graph: DataFrame, of: str, count: int) -> DataFrame:
     return graph.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).drop("place")
 
 
-def _cells(units: DataFrame, total: int, turn: int) -> DataFrame:
-    """Deal vectors into cells of alike directions, about 64 each; a fuller cell is split at random."""
-    planes = max(0, math.ceil(math.log2(max(total, 1) / 64)))
+def _cells(units: DataFrame, turn: int) -> DataFrame:
+    """Deal vectors into cells of one label and alike directions, about 64 each; a fuller cell is split at random."""
+    planes = F.greatest(F.lit(0), F.ceil(F.log2(F.col("count") / 64))).cast("int")
+    sized = units.crossJoin(units.agg(F.count("*").alias("count"))).select("vec_id", "label", "unit", "part", planes.alias("planes"))
 
     def locate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if frame.empty:
                 continue
-            rows = _matrix(frame["unit"])
-            normals = np.random.default_rng(turn).standard_normal((4096, max(planes, 1)))
-            sides = rows @ np.resize(normals, (rows.shape[1], max(planes, 1))) > 0
-            yield frame.assign(cell=sides[:, :planes] @ (1 << np.arange(planes, dtype=np.int64)))
-
-    placed = units.mapInPandas(locate, "vec_id long, label string, unit binary, cell long")
+            rows, planes = _matrix(frame["unit"]), frame["planes"].to_numpy(np.int64)
+            # One row per plane, so that the first planes are the same however many follow.
+            normals = np.random.default_rng(turn).standard_normal((planes.max(), 4096))
+            sides = rows @ normals[:, np.arange(rows.shape[1]) % 4096].T > 0
+            cell = sides @ (1 << np.arange(planes.max(), dtype=np.int64)) & ((1 << planes) - 1)
+            yield frame.drop(columns="planes").assign(cell=cell)
+
+    placed = sized.mapInPandas(locate, "vec_id long, label string, unit binary, part long, cell long")
     cell = F.xxhash64("label", "cell").alias("cell")
-    sized = saved(placed.select("vec_id", "unit", cell), "cells")
-    large = sized.groupBy("cell").count().where("count > 128")
+    dealt = saved(placed.select("vec_id", "unit", "part", cell), "cells")
+    large = dealt.groupBy("cell").count().where("count > 128")
     spread = F.pmod(F.xxhash64("vec_id", F.lit(turn)), F.coalesce(F.ceil(F.col("count") / 128), F.lit(1)))
-    return sized.join(large, "cell", "left").withColumn("spread", spread).drop("count")
+    return dealt.join(large, "cell", "left").withColumn("spread", spread).drop("count")
+
+
+def _between(graph: DataFrame, units: DataFrame) -> DataFrame:
+    """The rows of the graph whose ends are still in different parts."""
+    a, b = (units.select(F.col("vec_id").alias(end), F.col("part").alias(f"part_{end}")) for end in "ab")
+    return graph.join(a, "a").join(b, "b").where("part_a != part_b").select("a", "b", "likeness")
 
 
 def _refined(graph: DataFrame, units: DataFrame, count: int) -> DataFrame:
@@ -122,7 +133,7 @@ def _refined(graph: DataFrame, units: DataFrame, count: int) -> DataFrame:
     back = _closest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "likeness"), "a", count)
     own = units.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b"), F.lit(1.0).alias("likeness"))
     around = out.unionByName(back).unionByName(own).select("a", F.col("b").alias("vec_id"))
-    hoods = gather(around.join(units.select("vec_id", "unit"), "vec_id"), "a")
+    hoods = gather(around.join(units.select("vec_id", "unit", "part"), "vec_id"), "a")
     met = hoods.mapInPandas(_neighbours_in(["a"], 3), "a long, b long, likeness double")
     return _closest(graph.unionByName(met).dropDuplicates(["a", "b"]), "a", count)
 
@@ -145,14 +156,15 @@ def _links(threshold: float):
     return link
 
 
-def _missed(units: DataFrame, graph: DataFrame, threshold: float, search: Search) -> float:
-    """Share of the sampled vectors' true links that do not join them in the graph's components.
+def _recall(units: DataFrame, threshold: float, search: Search) -> float:
+    """Share of true links that lie within a part, as the mean over sampled vectors that have links.
 
-    The sample has a fixed size; it is compared with all vectors by brute force.
+    The sample has a fixed size and is compared with all vectors.
     """
     sample = units.orderBy(F.xxhash64("vec_id")).limit(search.audited).toPandas()
     if sample.empty:
-        return 0.0
+        return 1.0
+    parts = sample["part"].to_numpy()
     ids, labels, rows = sample["vec_id"].to_numpy(), sample["label"].to_numpy(), _matrix(sample["unit"])
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,15 +176,13 @@ def _missed(units: DataFrame, graph: DataFrame, threshold: float, search: Search
             fill = lambda m: np.pad(m, ((0, 0), (0, width - m.shape[1])))
             near = (fill(rows) @ fill(other).T >= threshold) & (labels[:, None] == frame["label"].to_numpy()[None, :])
             near &= ids[:, None] != frame["vec_id"].to_numpy()[None, :]
-            i, j = np.nonzero(near)
-            yield pd.DataFrame({"a": ids[i], "b": frame["vec_id"].to_numpy()[j]})
+            inside = near & (parts[:, None] == frame["part"].to_numpy()[None, :])
+            yield pd.DataFrame({"vec_id": ids, "links": near.sum(axis=1), "found": inside.sum(axis=1)})
 
-    true = units.mapInPandas(compare, "a long, b long")
-    group = graph.select(F.col("node"), F.col("component"))
-    left, right = group.toDF("a", "of_a"), group.toDF("b", "of_b")
-    joined = true.join(left, "a", "left").join(right, "b", "left")
-    total, found = joined.agg(F.count("*"), F.count(F.when(F.col("of_a") == F.col("of_b"), 1))).first()
-    return 1 - found / total if total else 0.0
+    compared = units.mapInPandas(compare, "vec_id long, links long, found long")
+    sums = compared.groupBy("vec_id").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).where("links > 0").toPandas()
+    shares = sums["found"] / sums["links"]
+    return float(shares.mean()) if len(shares) else 1.0
 
 
 def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, search: Search = Search()) -> DataFrame:
@@ -183,9 +193,10 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, search: Sear
     vectors count as one until the end.
 
     The graph starts from cells of alike directions. Each round lets the neighbours of a vector meet
-    and keeps the best few per vector. Where a group of near copies is larger than the lists, those
-    are full of links: the lists then grow to the whole group that the graph joins, which is compared
-    exactly in blocks. Sampled vectors compared with all others measure what is still missing.
+    and keeps the best few per vector. A list full of links may hide more: it grows to the whole group
+    that the links join, and the search goes on among vectors outside that group until the list
+    reaches below the threshold. Groups are compared exactly in blocks at the end. Sampled vectors
+    compared with all others measure what is still missing.
     """
     units = saved(unit_vectors(vectors), "unit-vectors")
     copies = (
@@ -193,20 +204,27 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, search: Sear
     )
     copies = saved(copies, "distinct-vectors")
     distinct = copies.select(F.col("rep").alias("vec_id"), "label", "unit")
-    total = distinct.count()
 
-    graph = None
+    graph = groups = None
+    parts = distinct.withColumn("part", F.col("vec_id"))
     for turn in range(search.rounds):
-        cells = gather(_cells(distinct, total, turn), "cell", "spread")
+        cells = gather(_cells(parts, turn), "cell", "spread")
         found = cells.mapInPandas(
             _neighbours_in(["cell", "spread"], search.neighbours), "a long, b long, likeness double"
         )
         if graph is not None:
-            found = graph.unionByName(found).dropDuplicates(["a", "b"])
+            found = _between(graph, parts).unionByName(found).dropDuplicates(["a", "b"])
         graph = saved(_closest(found, "a", search.neighbours), "neighbours")
-        graph = saved(_refined(graph, distinct, search.neighbours), "neighbours")
-        groups = components(graph.where(F.col("likeness") >= threshold))
-        if turn and _missed(distinct, groups, threshold, search) <= 1 - search.recall:
+        graph = saved(_refined(graph, parts, search.neighbours), "neighbours")
+        links = graph.where(F.col("likeness") >= threshold).select("a", "b")
+        if groups is not None:
+            links = links.unionByName(groups.toDF("a", "b"))
+        groups = components(links)
+        part = F.coalesce("component", "vec_id").alias("part")
+        parts = saved(distinct.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select("vec_id", "label", "unit", part), "parts")
+        lists = graph.groupBy("a").agg(F.count("*").alias("size"), F.min("likeness").alias("least"))
+        full = lists.where((F.col("size") >= search.neighbours) & (F.col("least") >= threshold))
+        if full.isEmpty() and _recall(parts, threshold, search) >= search.recall:
             break
 
     members = copies.withColumnRenamed("rep", "vec_id").join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
