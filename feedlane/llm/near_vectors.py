@@ -22,12 +22,12 @@ BLOCK = 512
 class Search:
     """``neighbours`` outside its own group are kept per vector while the graph is refined.
 
-    Refinement ends when ``audited`` sampled vectors have found ``recall`` of their true links, or
-    after ``rounds``.
+    Refinement ends when sampled vectors have found ``recall`` of their true links: ``audited`` of
+    all, and as many of those in small groups or none. It fails when ``rounds`` do not suffice.
     """
 
     neighbours: int = 10
-    rounds: int = 6
+    rounds: int = 40
     audited: int = 200
     recall: float = 0.98
 
@@ -100,7 +100,7 @@ def _closest(graph: DataFrame, of: str, count: int) -> DataFrame:
 def _cells(units: DataFrame, turn: int) -> DataFrame:
     """Deal vectors into cells of one label and alike directions, about 64 each; a fuller cell is split at random."""
     planes = F.greatest(F.lit(0), F.ceil(F.log2(F.col("count") / 64))).cast("int")
-    sized = units.crossJoin(units.agg(F.count("*").alias("count"))).select("vec_id", "label", "unit", "part", planes.alias("planes"))
+    sized = units.join(units.groupBy("label").count(), "label").select("vec_id", "label", "unit", "part", planes.alias("planes"))
 
     def locate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -159,9 +159,14 @@ def _links(threshold: float):
 def _recall(units: DataFrame, threshold: float, search: Search) -> float:
     """Share of true links that lie within a part, as the mean over sampled vectors that have links.
 
-    The sample has a fixed size and is compared with all vectors.
+    Vectors in parts of few members are sampled and judged apart too, as large groups would hide
+    them; the lower share counts. The samples have a fixed size and are compared with all vectors.
     """
-    sample = units.orderBy(F.xxhash64("vec_id")).limit(search.audited).toPandas()
+    large = units.groupBy("part").count().where(F.col("count") > search.neighbours)
+    order = F.xxhash64("vec_id")
+    rest = units.join(large, "part", "left_anti").select(*units.columns)
+    samples = [frame.orderBy(order).limit(search.audited).toPandas() for frame in (units, rest)]
+    sample = pd.concat(samples).drop_duplicates("vec_id")
     if sample.empty:
         return 1.0
     parts = sample["part"].to_numpy()
@@ -182,7 +187,8 @@ def _recall(units: DataFrame, threshold: float, search: Search) -> float:
     compared = units.mapInPandas(compare, "vec_id long, links long, found long")
     sums = compared.groupBy("vec_id").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).where("links > 0").toPandas()
     shares = sums["found"] / sums["links"]
-    return float(shares.mean()) if len(shares) else 1.0
+    few = shares[sums["links"] <= search.neighbours]
+    return min((float(s.mean()) for s in (shares, few) if len(s)), default=1.0)
 
 
 def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, search: Search = Search()) -> DataFrame:
@@ -196,7 +202,7 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, search: Sear
     and keeps the best few per vector. A list full of links may hide more: it grows to the whole group
     that the links join, and the search goes on among vectors outside that group until the list
     reaches below the threshold. Groups are compared exactly in blocks at the end. Sampled vectors
-    compared with all others measure what is still missing.
+    compared with all others measure what is still missing; too low a share is an error.
     """
     units = saved(unit_vectors(vectors), "unit-vectors")
     copies = (
@@ -226,6 +232,9 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, search: Sear
         full = lists.where((F.col("size") >= search.neighbours) & (F.col("least") >= threshold))
         if full.isEmpty() and _recall(parts, threshold, search) >= search.recall:
             break
+    else:
+        share = _recall(parts, threshold, search)
+        raise RuntimeError(f"{search.rounds} rounds found {share:.1%} of the sampled links, not {search.recall:.1%}")
 
     members = copies.withColumnRenamed("rep", "vec_id").join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
     compared = gather(pair_blocks(members, "component", "vec_id", BLOCK), "component", "lo", "hi")
