@@ -16,6 +16,7 @@ from feedlane.llm import (
     personal_data,
     secret_scan,
     sharding,
+    source_divergence,
     toxicity,
 )
 from feedlane.llm import repeated_lines as repeated_lines_of
@@ -118,3 +119,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones exactly or up to a changed word."""
     found = repeated_lines_of.without_repeated_lines(read_table(spark, folder, "documents"))
     return found.select("doc_id", "lines", "dropped_lines", "near_links", "text")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in vocabulary, and the terms typical of each."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
