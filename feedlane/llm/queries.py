@@ -17,6 +17,7 @@ from feedlane.llm import (
     secret_scan,
     sharding,
     source_divergence,
+    token_alignment,
     toxicity,
 )
 from feedlane.llm import repeated_lines as repeated_lines_of
@@ -124,3 +125,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How much the sources of each language differ in vocabulary, and the terms typical of each."""
     return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of a byte-level and a sentence-piece vocabulary in every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = token_alignment.align_documents(read_table(spark, folder, "documents"), _rank_file(), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counted = token_alignment.link_statistics(aligned.select(*[c for c in aligned.columns if c != "groups"], digest))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
