@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.llm import (
+    attention_scores,
     byte_pairs,
     inner_product,
     near_documents,
@@ -134,3 +135,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     counted = token_alignment.link_statistics(aligned.select(*[c for c in aligned.columns if c != "groups"], digest))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every text is under an attention model and under plain word counts."""
+    return attention_scores.text_scores(read_table(spark, folder, "documents"), _rank_file())

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterator
-from itertools import accumulate
+from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import partial
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlane.llm.byte_pairs import SPLIT, read_ranks, spaced_words, worker_encoder
+from feedlane.llm.byte_pairs import SPLIT, read_ranks, text_blocks, worker_encoder
 from feedlane.llm.tables import saved
 
 #: Texts with more characters are cut into ranges of about this length.
@@ -30,7 +31,7 @@ RANGE_CHARS = 1 << 15
 #: Fragments that one task joins in each step of the tree.
 FAN_IN = 16
 #: Words whose alignment a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 #: At most this many pairs hold a larger share of all links than one in as many; these are broadcast.
 FREQUENT = 1 << 19
 #: Results are handed on whenever they hold this many links.
@@ -46,24 +47,28 @@ class Fragment(NamedTuple):
 
     ``head`` ends at the stretch's first common end. Without one, ``closed`` is false and all tokens
     are in ``head``. ``groups`` are those after the head, as text; ``links`` the linked id pairs in
-    them, with repeats. ``sizes`` counts the tokens of either side and the groups in ``groups``.
+    them, with repeats, as bytes. ``sizes`` counts the tokens of either side in ``groups``.
     """
 
     head: tuple[list[int], list[int]] = ([], [])
     closed: bool = False
-    groups: list[str] = []
+    groups: list[bytes] = []
     links: list[bytes] = []
-    sizes: tuple[int, int, int] = (0, 0, 0)
+    sizes: tuple[int, int] = (0, 0)
     tail: tuple[list[int], list[int]] = ([], [])
 
 
+#: A stretch that begins and ends at the same common end.
+NOTHING = Fragment(closed=True)
+
+
 def one_group(a: list[int], b: list[int]) -> Fragment:
     """A single group between two common ends."""
     if not a and not b:
-        return Fragment(closed=True)
-    text = ",".join(map(str, a)) + "|" + ",".join(map(str, b))
+        return NOTHING
+    text = ",".join(map(str, a)) + "|" + ",".join(map(str, b)) + ";"
     links = array("q", [x << 32 | y for x in a for y in b]).tobytes()
-    return Fragment(closed=True, groups=[text], links=[links], sizes=(len(a), len(b), 1))
+    return Fragment(closed=True, groups=[text.encode()], links=[links], sizes=(len(a), len(b)))
 
 
 def join(left: Fragment, right: Fragment) -> Fragment:
@@ -86,19 +91,27 @@ def _both(x: tuple[list[int], list[int]], y: tuple[list[int], list[int]]) -> tup
 def fragment(a: Side, b: Side) -> Fragment:
     """Align two token sequences over the same bytes; the stretch may begin or end inside a group."""
     (a_ids, a_ends), (b_ids, b_ends) = a, b
-    common = sorted(set(a_ends) & set(b_ends))
-    if not common:
-        return Fragment((a_ids, b_ids))
-    found, at_a, at_b = [], 0, 0
-    for end in common:
+    found, at_a, at_b = None, 0, 0
+    for end in sorted(set(a_ends) & set(b_ends)):
         to_a, to_b = a_ends.index(end, at_a) + 1, b_ends.index(end, at_b) + 1
-        found.append((a_ids[at_a:to_a], b_ids[at_b:to_b]))
+        group = a_ids[at_a:to_a], b_ids[at_b:to_b]
+        found = join(found, one_group(*group)) if found else Fragment(group, True)
         at_a, at_b = to_a, to_b
-    groups = [one_group(*group) for group in found[1:]]
-    return Fragment(
-        found[0], True, [g.groups[0] for g in groups], [g.links[0] for g in groups],
-        (sum(len(x) for x, _ in found[1:]), sum(len(y) for _, y in found[1:]), len(groups)), (a_ids[at_a:], b_ids[at_b:]),
-    )
+    return found._replace(tail=(a_ids[at_a:], b_ids[at_b:])) if found else Fragment((a_ids, b_ids))
+
+
+class ByteTable:
+    """Byte strings end to end, to copy many of them at once."""
+
+    def __init__(self, strings: list[bytes]):
+        self.content = np.frombuffer(b"".join(strings), np.uint8)
+        self.lengths = np.array([len(s) for s in strings])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def take(self, rows: np.ndarray) -> bytes:
+        lengths = self.lengths[rows]
+        shift = self.starts[rows] - np.cumsum(lengths) + lengths
+        return self.content[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
 
 
 class TokenizerPair:
@@ -106,10 +119,16 @@ class TokenizerPair:
 
     def __init__(self, ranks: dict[bytes, int], model: bytes):
         self.encode_a = tiktoken.Encoding("alignment", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.bytes_a = {rank: token for token, rank in ranks.items()}
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.encode_b = pieces.encode
+        self.encode_b = partial(pieces.encode, num_threads=1)
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.bytes_a[rank] = token
         self.bytes_b = [self._piece_bytes(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size())]
+        self.table_a, self.table_b = ByteTable(self.bytes_a), ByteTable(self.bytes_b)
+        # Each id as text: first side within and at the end of a group, then the second side likewise.
+        ends = ((self.bytes_a, b","), (self.bytes_a, b"|"), (self.bytes_b, b","), (self.bytes_b, b";"))
+        self.as_text = ByteTable([b"%d%b" % (i, mark) for side, mark in ends for i in range(len(side))])
         self.known: dict[str, tuple | None] = {}
 
     @staticmethod
@@ -117,42 +136,85 @@ class TokenizerPair:
         byte = _BYTE_PIECE.match(piece)
         return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
-    def tokens(self, stretch: str) -> tuple[Side, Side] | None:
-        """Both token sequences of a stretch that begins with a space; None if bytes would be lost."""
-        a, b = self.encode_a(stretch), self.encode_b(stretch[1:])
+    def tokens(self, word: str) -> tuple[Side, Side] | None:
+        """Both token sequences of a word that begins with a space; None if bytes would be lost."""
+        a, b = self.encode_a(word), self.encode_b(word[1:])
         tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(tokens_a) == b"".join(tokens_b) == stretch.encode("utf-8", "surrogatepass"):
+        if not b"".join(tokens_a) == b"".join(tokens_b) == word.encode():
             return None
         return (a, list(accumulate(map(len, tokens_a)))), (b, list(accumulate(map(len, tokens_b))))
 
-    def _word(self, word: str) -> tuple | None:
-        tokens = self.tokens(word)
-        whole = None
-        if tokens:
-            found = join(Fragment(closed=True), fragment(*tokens))
-            whole = (";".join(found.groups), b"".join(found.links), *found.sizes)
-        if len(self.known) >= REMEMBERED:
+    def learn(self, words: Collection[str]) -> None:
+        """Align many words at once; each gets its groups as text, its links and the tokens of either side."""
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.known[word] = whole
-        return whole
+        self._align([w for w in words if w not in self.known])
+
+    def _align(self, words: list[str]) -> None:
+        if "▁" in "".join(words):  # reads back as a space
+            self.known.update((w, None) for w in words if "▁" in w)
+            words = [w for w in words if "▁" not in w]
+        if not words:
+            return
+        a, b = list(map(self.encode_a, words)), self.encode_b([w[1:] for w in words])
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(words)) for ids in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        if not self.table_a.take(a) == self.table_b.take(b) == "".join(words).encode():
+            if len(words) == 1:
+                self.known[words[0]] = None
+            else:
+                self._align(words[: len(words) // 2])
+                self._align(words[len(words) // 2 :])
+            return
+        ends_a, ends_b = np.cumsum(self.table_a.lengths[a]), np.cumsum(self.table_b.lengths[b])
+        place = np.searchsorted(ends_b, ends_a)
+        last_a = ends_b[place] == ends_a
+        last_b = np.zeros(len(b), bool)
+        last_b[place[last_a]] = True
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        until_a, until_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        size_b = np.diff(until_b, prepend=0)
+
+        # Every token of the first side meets all of its group on the second.
+        meets = size_b[group_a]
+        nth = np.arange(meets.sum()) - np.repeat(np.cumsum(meets) - meets, meets)
+        links = np.repeat(a, meets) << 32 | b[np.repeat((until_b - size_b)[group_a], meets) + nth]
+        until = np.cumsum(n_a) - 1, np.cumsum(n_b) - 1
+        link_ends = (8 * np.cumsum(meets)[until[0]]).tolist()
+
+        # As text, a group's tokens of the first side come before those of the second.
+        order = np.empty(len(a) + len(b), np.int64)
+        place_b = np.arange(len(b)) + until_a[group_b]
+        order[np.arange(len(a)) + (until_b - size_b)[group_a]] = a + last_a * len(self.bytes_a)
+        order[place_b] = 2 * len(self.bytes_a) + b + last_b * len(self.bytes_b)
+        text_ends = np.cumsum(self.as_text.lengths[order])[place_b[until[1]]].tolist()
+        text, links = self.as_text.take(order), links.tobytes()
+        rows = zip(words, [0, *text_ends], text_ends, [0, *link_ends], link_ends, n_a.tolist(), n_b.tolist())
+        self.known.update((w, (text[i:j], links[k:m], x, y)) for w, i, j, k, m, x, y in rows)
 
     def words(self, words: list[str]) -> Fragment | None:
-        """Whole words between common ends: neither tokenizer joins them across a single space."""
-        known, learn = self.known, self._word
-        found = [known[w] if w in known else learn(w) for w in words]
+        """Learned words between common ends: neither tokenizer joins them across a single space."""
+        found = list(map(self.known.__getitem__, words))
         if None in found:
             return None
         if not found:
-            return Fragment(closed=True)
-        groups, links, a, b, n = zip(*found)
-        return Fragment(closed=True, groups=[";".join(groups)], links=[b"".join(links)], sizes=(sum(a), sum(b), sum(n)))
+            return NOTHING
+        groups, links, a, b = zip(*found)
+        return Fragment(closed=True, groups=[b"".join(groups)], links=[b"".join(links)], sizes=(sum(a), sum(b)))
+
+    def texts(self, texts: Iterable[str | None]) -> Iterator[Fragment | None]:
+        """Whole texts with a space before them; None where there are no tokens."""
+        for block in text_blocks(" " + text if text else None for text in texts):
+            self.learn(set().union(*block))
+            for words in block:
+                yield self.words(words) if words else None
 
     def range(self, stretch: str, skip: int, keep: int) -> Fragment | None:
         """The tokens that end after byte ``skip`` and up to byte ``keep`` of a stretch of whole words."""
         words = _BETWEEN_WORDS.split(stretch)
         whole = words[1:-1]
         edges = [words[0], words[-1]] if len(words) > 1 else words
-        starts = [0, len(stretch.encode("utf-8", "surrogatepass")) - len(edges[-1].encode("utf-8", "surrogatepass"))]
+        starts = [0, len(stretch.encode()) - len(edges[-1].encode())]
         parts = []
         for word, start in zip(edges, starts):
             tokens = self.tokens(word)
@@ -164,6 +226,7 @@ class TokenizerPair:
                 sides.append(([ids[k] for k in inside], [ends[k] for k in inside]))
             parts.append(fragment(*sides))
         if len(words) > 1:
+            self.learn(set(whole))
             middle = self.words(whole)
             if middle is None:
                 return None
@@ -189,21 +252,21 @@ def ranges(text: str, size: int) -> Iterator[tuple[int, str, int, int]]:
     for number, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
         start = int(edges[np.searchsorted(edges, low, "right") - 1])
         end = int(edges[np.searchsorted(edges, high, "left")])
-        skip, keep = (len(full[start:at].encode("utf-8", "surrogatepass")) for at in (low, high))
+        skip, keep = (len(full[start:at].encode()) for at in (low, high))
         yield number, full[start:end], skip, keep
 
 
 _IDS = "array<int>"
 _FRAGMENT = (
     f"row long, doc_id long, part int, valid boolean, closed boolean, head_a {_IDS}, head_b {_IDS}, tail_a {_IDS}, "
-    f"tail_b {_IDS}, n_a long, n_b long, n_groups long, groups string, links binary"
+    f"tail_b {_IDS}, n_a long, n_b long, groups binary, links binary"
 )
 
 
 def _as_row(row: int, doc_id: int, part: int, f: Fragment | None) -> tuple:
     valid = f is not None
-    f = f or Fragment(closed=True)
-    return (row, doc_id, part, valid, f.closed, *f.head, *f.tail, *f.sizes, ";".join(f.groups), b"".join(f.links))
+    f = f or NOTHING
+    return (row, doc_id, part, valid, f.closed, *f.head, *f.tail, *f.sizes, b"".join(f.groups), b"".join(f.links))
 
 
 def _join_rows(frame: pd.DataFrame) -> pd.DataFrame:
@@ -213,8 +276,8 @@ def _join_rows(frame: pd.DataFrame) -> pd.DataFrame:
     if frame["valid"].all():
         for r in frame.itertuples():
             right = Fragment(
-                (r.head_a.tolist(), r.head_b.tolist()), r.closed, [r.groups] if r.groups else [], [r.links],
-                (r.n_a, r.n_b, r.n_groups), (r.tail_a.tolist(), r.tail_b.tolist()),
+                (r.head_a.tolist(), r.head_b.tolist()), r.closed, [r.groups], [r.links],
+                (r.n_a, r.n_b), (r.tail_a.tolist(), r.tail_b.tolist()),
             )
             total = right if total is None else join(total, right)
     names = [field.split()[0] for field in _FRAGMENT.split(", ")]
@@ -252,7 +315,7 @@ def _long_documents(long: DataFrame, pair: Callable[[], TokenizerPair], size: in
         last //= FAN_IN
 
 
-_ALIGNED = "doc_id long, n_a long, n_b long, groups string, n_groups long, pairs array<long>, times array<int>"
+_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
 
 
 class _Rows:
@@ -263,25 +326,25 @@ class _Rows:
         self.links = 0
 
     def add(self, doc_id: int, f: Fragment | None) -> None:
-        whole = join(join(Fragment(closed=True), f), Fragment(closed=True)) if f else Fragment()
+        whole = join(join(NOTHING, f), NOTHING) if f else NOTHING
         pairs, times = np.unique(np.frombuffer(b"".join(whole.links), np.int64), return_counts=True)
-        self.rows.append((doc_id, *whole.sizes[:2], ";".join(g for g in whole.groups if g), whole.sizes[2], pairs, times))
+        groups = b"".join(whole.groups)
+        self.rows.append((doc_id, *whole.sizes, groups.count(b";"), groups[:-1], pairs, times))
         self.links += len(pairs)
 
     def batch(self) -> pa.RecordBatch:
-        doc_ids, a, b, groups, n, pairs, times = zip(*self.rows)
-        numbers = [pa.array(x, pa.int64()) for x in (doc_ids, a, b)]
+        *numbers, groups, pairs, times = zip(*self.rows)
         ends = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
         lists = [pa.ListArray.from_arrays(ends, np.concatenate(x).astype(t)) for x, t in ((pairs, np.int64), (times, np.int32))]
-        columns = [*numbers, pa.array(groups, pa.string()), pa.array(n, pa.int64()), *lists]
+        columns = [*(pa.array(x, pa.int64()) for x in numbers), pa.array(groups, pa.binary()).cast(pa.string()), *lists]
         return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _ALIGNED.split(", ")])
 
 
 def align_documents(docs: DataFrame, rank_file: str, model_file: str, range_chars: int = RANGE_CHARS) -> DataFrame:
     """Align both tokenizers' tokens over a space and each whole text.
 
-    Returns ``doc_id, n_a, n_b``, the ``groups`` as text (``a1,a2|b1;a3|b2,b3``: ids of either side),
-    ``n_groups``, and the different linked id pairs (``a << 32 | b``) with their ``times`` in the document.
+    Returns ``doc_id, n_a, n_b, n_groups``, the ``groups`` as text (``a1,a2|b1;a3|b2,b3``: ids of either
+    side), and the different linked id pairs (``a << 32 | b``) with their ``times`` in the document.
 
     Null and empty texts, and those that either vocabulary can't give back byte by byte, have no
     tokens. Special tokens in a text are ordinary text. Repeated rows are aligned one by one.
@@ -306,15 +369,13 @@ def align_documents(docs: DataFrame, rank_file: str, model_file: str, range_char
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = pair()
-        yield from handed_on(
-            (doc_id.as_py(), tokenizers.words(spaced_words(" " + text.as_py())) if text.as_py() else None)
-            for batch in batches for doc_id, text in zip(batch.column(0), batch.column(1))
-        )
+        for batch in batches:
+            yield from handed_on(zip(batch.column(0).to_pylist(), tokenizers.texts(t.as_py() for t in batch.column(1))))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from handed_on(
             (r["doc_id"], Fragment((r["head_a"], r["head_b"]), r["closed"], [r["groups"]], [r["links"]],
-                                   (r["n_a"], r["n_b"], r["n_groups"]), (r["tail_a"], r["tail_b"])) if r["valid"] else None)
+                                   (r["n_a"], r["n_b"]), (r["tail_a"], r["tail_b"])) if r["valid"] else None)
             for batch in batches for r in batch.to_pylist()
         )
 

@@ -1,6 +1,5 @@
 """Token alignment against whole-text encoding and a plain search for common ends, on texts made up here."""
 
-import hashlib
 import os
 import random
 from collections import Counter, defaultdict
@@ -79,19 +78,22 @@ def test_matches_whole_text_encoding(spark, files, monkeypatch):
 def test_joining_fragments_is_associative(files):
     pair = ta.TokenizerPair(read_ranks(files[0]), open(files[1], "rb").read())
     text = "Unbelievably straightforward naïveté, isn't it? " * 3
-    parts = [pair.range(*found[1:]) for found in ta.ranges(text, 17)]
-    assert len(parts) > 5 and any(any(p.tail) for p in parts)  # some cuts fall inside a group
-
-    def digest(f):
-        whole = ta.join(ta.join(ta.Fragment(closed=True), f), ta.Fragment(closed=True))
-        return hashlib.sha256(";".join(whole.groups).encode()).hexdigest(), whole.sizes
-
-    left = right = None
-    for part in parts:
-        left = part if left is None else ta.join(left, part)
-    for part in reversed(parts):
-        right = part if right is None else ta.join(part, right)
-    assert digest(left) == digest(right) == digest(pair.words(ta.spaced_words(" " + text)))
+
+    def whole(f):
+        found = ta.join(ta.join(ta.NOTHING, f), ta.NOTHING)
+        return b"".join(found.groups), found.sizes
+
+    expected, open_ends = whole(next(pair.texts([text]))), 0
+    for size in range(13, 40):
+        parts = [pair.range(*found[1:]) for found in ta.ranges(text, size)]
+        open_ends += sum(any(p.tail) for p in parts)
+        left = right = None
+        for part in parts:
+            left = part if left is None else ta.join(left, part)
+        for part in reversed(parts):
+            right = part if right is None else ta.join(part, right)
+        assert whole(left) == whole(right) == expected
+    assert open_ends  # some cuts fall inside a group
 
 
 def test_empty_table(spark, files):
