@@ -31,11 +31,11 @@ RANGE_CHARS = 1 << 15
 #: Fragments that one task joins in each step of the tree.
 FAN_IN = 16
 #: Words whose alignment a Python worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 #: At most this many pairs hold a larger share of all links than one in as many; these are broadcast.
 FREQUENT = 1 << 19
 #: Results are handed on whenever they hold this many links.
-_HELD_LINKS = 1_000_000
+_HELD_LINKS = 500_000
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>\Z")
 
@@ -311,7 +311,7 @@ def _long_documents(long: DataFrame, pair: Callable[[], TokenizerPair], size: in
     while True:
         found = found.groupBy("row", F.floor(F.col("part") / FAN_IN).alias("node")).applyInPandas(_join_rows, _FRAGMENT)
         if last < FAN_IN:
-            return found
+            return saved(found, "joined-fragments")
         last //= FAN_IN
 
 
@@ -370,7 +370,9 @@ def align_documents(docs: DataFrame, rank_file: str, model_file: str, range_char
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = pair()
         for batch in batches:
-            yield from handed_on(zip(batch.column(0).to_pylist(), tokenizers.texts(t.as_py() for t in batch.column(1))))
+            for at in range(0, batch.num_rows, 256):
+                some = batch.slice(at, 256)
+                yield from handed_on(zip(some.column(0).to_pylist(), tokenizers.texts(some.column(1).to_pylist())))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from handed_on(
@@ -399,10 +401,10 @@ def _pair_counts(aligned: DataFrame) -> DataFrame:
         for batch in batches:
             held.append(batch.column(0).flatten().to_numpy())
             waiting += len(held[-1])
-            if waiting > 4 * _HELD_LINKS:
+            if waiting > 8 * _HELD_LINKS:
                 pairs, numbers = summed()
                 held, waiting = [], 0
-                if len(pairs) > 4 * _HELD_LINKS:
+                if len(pairs) > 8 * _HELD_LINKS:
                     yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(numbers)], ["pair", "count"])
                     pairs, numbers = pairs[:0], numbers[:0]
         pairs, numbers = summed()
