@@ -40,8 +40,8 @@ DEFAULT_FILES_PER_BATCH = 100
 def read_log_stream(
     spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read landed records as a stream of new files, with the envelope schema."""
-    reader = spark.readStream.schema(ENVELOPE)
+    """Read landed records as a stream of new files, also in subfolders, with the envelope schema."""
+    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     reader = reader.option("maxFilesPerTrigger", files_per_batch or DEFAULT_FILES_PER_BATCH)

@@ -61,11 +61,11 @@ def test_indexer_reads_what_arrives_later_and_rejects_once(spark):
     _land(spark, landing, later)
     indexer.start_indexer(**kw).awaitTermination()
 
-    found = indexer.current_index(spark, f"{root}/index", f"{root}/work").collect()
+    found = indexer.current_index(spark, f"{root}/index").collect()
     assert sorted(r.doc_id for r in found) == ["a", "new", "third"]
     rejected = indexer.rejects(spark, f"{root}/work").collect()
     assert [(r.partition, r.offset) for r in rejected] == [(0, 2)]
 
-    own = spark.read.parquet(f"{root}/work/commits").drop("batch_id")
+    own = spark.read.parquet(f"{root}/work/commits").drop("batch_id", "metadata")
     lag = consumer_lag(commits.unionByName(own), spark.read.parquet(landing)).collect()
     assert {r.partition: (r.position, r.lag) for r in lag} == {0: (3, 0), 1: (2, 0), 2: (1, 0)}
