@@ -174,11 +174,52 @@ def _starts_with(value: Column, bracket: str) -> Column:
     return F.ltrim(value, F.lit(_WS_CHARS)).startswith(bracket)
 
 
+def _typed(node: Column, kind: str) -> Column:
+    """A variant's string, or its integer if it has no fraction and fits 64 bits; else null."""
+    wanted = {"string": "STRING", "bigint": "BIGINT"}[kind]
+    return F.when(F.schema_of_variant(node) == wanted, F.try_variant_get(node, "$", kind))
+
+
+def typed_fields(text: str | None, fields: dict[str, tuple[str, str]]) -> list:
+    """The same reading in Python, for text that the variant parser rejects."""
+    try:
+        node = _decoder().raw_decode(text, _JSON_WS.match(text, 0).end())[0]
+    except (ValueError, RecursionError, TypeError):
+        return [None] * len(fields)
+    found = []
+    for path, kind in fields.values():
+        field_kind, field = _kind_text(node, path.split(".")[1:])
+        if field_kind == "integer" and kind == "bigint":
+            number = int(field) if len(field) < 25 else 1 << 64
+            found.append(number if -(1 << 63) <= number < 1 << 63 else None)
+        else:
+            found.append(field if field_kind == "string" and kind == "string" else None)
+    return found
+
+
+def _typed_helper(fields: dict[str, tuple[str, str]]):
+    schema = ", ".join(f"{name} {kind}" for name, (_, kind) in fields.items())
+
+    @F.pandas_udf(schema)
+    def read(values: pd.Series) -> pd.DataFrame:
+        rows = np.full((len(values), len(fields)), None, dtype=object)
+        for i in np.flatnonzero(values.notna().to_numpy()):
+            rows[i] = typed_fields(values.iloc[i], fields)
+        frame = pd.DataFrame(rows, columns=list(fields))
+        return frame.astype({name: "Int64" for name, (_, kind) in fields.items() if kind == "bigint"})
+
+    return read.asNondeterministic()
+
+
 def with_payload_fields(
-    df: DataFrame, value: str = "value", fields=("bot", "site", "id"), exact: bool = False
+    df: DataFrame, value: str = "value", fields=("bot", "site", "id"), exact: bool = False,
+    typed: dict[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Add ``<field>_kind`` and ``<field>_text`` for the requested fields.
 
+    ``typed`` names further columns by path and type (``string`` or ``bigint``), read in the same
+    parse: null where the field is missing, of another type, or a number that isn't a 64-bit integer.
+
     With ``exact=True`` it also adds ``json_exact`` (one JSON value and nothing but whitespace after
     it) and ``json_object`` (that value is an object), which the document id rule needs.
 
@@ -207,8 +248,15 @@ def with_payload_fields(
             for n in fields
         }
     )
-    any_number = reduce(lambda a, b: a | b, [F.col(jkind[n]) == "number" for n in fields])
-    out = out.withColumn(flag, F.col(value).isNotNull() & (~parsed | any_number))
+    any_number = reduce(lambda a, b: a | b, [F.col(jkind[n]) == "number" for n in fields], F.lit(False))
+    # Escaped halves of a surrogate pair can stand alone, which the two parsers read differently.
+    escaped = F.col(value).contains("\\ud") | F.col(value).contains("\\uD")
+    unsure = F.col(value).isNotNull() & (~parsed | escaped)
+    out = out.withColumn(flag, F.col(value).isNotNull() & (~parsed | escaped | any_number))
+    if typed:
+        ahead = {f"__typed_{n}": _typed(F.try_variant_get(F.col(tmp), path, "variant"), kind) for n, (path, kind) in typed.items()}
+        out = out.withColumns({**ahead, "__typed_unsure": unsure})
+        scratch += [*ahead, "__typed_unsure", "__typed_helper"]
     if exact:
         scratch += ["__payload_exact", "__payload_object"]
         out = out.withColumns(
@@ -220,9 +268,14 @@ def with_payload_fields(
     out = out.drop(tmp, *node.values(), *jschema.values())
     # Marked non-deterministic so that filters on the results are not pushed below the helper,
     # which would inline the field expressions and run the helper twice.
-    out = out.withColumn(helper, _DECODE_FIELDS(F.when(F.col(flag), F.col(value))))
+    helpers = {helper: _DECODE_FIELDS(F.when(F.col(flag), F.col(value)))}
+    if typed:
+        helpers["__typed_helper"] = _typed_helper(typed)(F.when(F.col("__typed_unsure"), F.col(value)))
+    out = out.withColumns(helpers)
     use_helper = F.col(flag)
-    results = {}
+    results = {
+        n: F.when(F.col("__typed_unsure"), F.col(f"__typed_helper.{n}")).otherwise(F.col(f"__typed_{n}")) for n in typed or ()
+    }
     for n in fields:
         results[f"{n}_kind"] = F.when(use_helper, F.col(f"{helper}.{n}_kind")).otherwise(F.col(jkind[n]))
         results[f"{n}_text"] = F.when(use_helper, F.col(f"{helper}.{n}_text")).otherwise(F.col(jtext[n]))
@@ -261,13 +314,14 @@ def bot_class(kind: Column, text: Column) -> Column:
 def site_key(kind: Column, text: Column) -> Column:
     """The site a record is counted under: the exact ``server_name`` text, or parse-error.
 
-    A JSON null reads as ``null``, booleans and numbers as their text, objects and arrays as the
-    empty string.
+    A JSON null reads as ``null``, booleans and integers as their text, objects and arrays as the empty
+    string. Numbers with a fraction or an exponent are read as doubles: 1.50 gives 1.5, 1e2 gives 100.0.
     """
     return (
         F.when(kind == "missing", F.lit("parse-error"))
         .when(kind == "null", F.lit("null"))
         .when(kind.isin("object", "array"), F.lit(""))
+        .when(kind == "fraction", text.try_cast("double").cast("string"))
         .otherwise(text)
     )
 

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane import session
-from feedlane.operators import changelog, counts, documents, feed, published, records
+from feedlane.operators import audit, changelog, counts, documents, events, feed, published, ranking, records
 from feedlane.plans.tables import load
 from feedlane.sources import feed as feed_source
 from feedlane.sources import positions, publish
 from feedlane.sources.log import DEFAULT_TOPIC, scan_records as scan_topic
+from feedlane.streaming.index_table import IndexTable
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +141,49 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.consumer_lag(load(spark, data_dir, "offset_commits"), _log(spark, data_dir))
 
 
+def group_start_offsets(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Starting offsets of every partition of the topic for each consumer group, as a log connector takes them."""
+    return positions.group_start_offsets(load(spark, data_dir, "offset_commits"), _log(spark, data_dir), topic)
+
+
+def log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset range, missing offsets, copies, empty values and backward times per topic partition."""
+    return audit.log_audit(_log(spark, data_dir))
+
+
+# --- wiki changes -----------------------------------------------------------------------------
+
+
+def change_events_table(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, out_dir: str | None = None
+) -> DataFrame:
+    """Write the topic as a typed table of wiki changes, one row per event, and the rejects next to it.
+
+    ``out_dir`` must not exist yet; by default a fresh folder under the work root is used.
+    """
+    session.prepare(spark)
+    out_dir = out_dir or session.fresh_dir(spark, "change-events")
+    events.change_events(_log(spark, data_dir), topic).write.mode("errorifexists").parquet(f"{out_dir}/events")
+    index_rejects(spark, data_dir, topic, f"{out_dir}/rejects")
+    return spark.read.parquet(f"{out_dir}/events")
+
+
+def editor_activity(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """What each wiki user changed, on how many wikis, and when."""
+    return events.editor_activity(events.change_events(_log(spark, data_dir), topic))
+
+
+def editor_sessions(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Each wiki user's changes in sessions parted by pauses of more than half an hour."""
+    return events.editor_sessions(events.change_events(_log(spark, data_dir), topic))
+
+
+def activity_cube(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Changes, bot changes and users by hour, site and event type, with every subtotal."""
+    session.prepare(spark)
+    return events.activity_cube(events.change_events(_log(spark, data_dir), topic))
+
+
 # --- documents --------------------------------------------------------------------------------
 
 
@@ -174,6 +218,21 @@ def index_rejects(
     return spark.read.parquet(out_dir)
 
 
+def index_reconcile(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, group: str = "doc-indexer") -> DataFrame:
+    """Compare the index with what the group committed, and send missing and stale documents again.
+
+    They are written to an index table that begins as a copy of the given index.
+    """
+    log, index = _log(spark, data_dir), load(spark, data_dir, "index_docs")
+    out_dir = session.fresh_dir(spark, "index-reconcile")
+    audit.index_reconcile(log, index, load(spark, data_dir, "offset_commits"), topic, group).write.parquet(f"{out_dir}/report")
+    report = spark.read.parquet(f"{out_dir}/report")
+    table = IndexTable(spark, f"{out_dir}/index")
+    table.create(index)
+    table.upsert(audit.versions_to_send(report, log, topic), 0)
+    return report
+
+
 def index_bulk_actions(
     spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, index: str = documents.DEFAULT_INDEX
 ) -> DataFrame:
@@ -201,6 +260,11 @@ def windowed_key_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.decode_windowed_keys(load(spark, data_dir, "stats_changelog"))
 
 
+def site_hourly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites ranked by their events in each hour, from the published site statistics."""
+    return ranking.site_hourly_ranking(load(spark, data_dir, "stats_changelog"))
+
+
 def resume_bot_counts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Earlier published bot totals plus the topic's new counts."""
     new = counts.bot_counts(_log(spark, data_dir), topic)
