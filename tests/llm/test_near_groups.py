@@ -1,0 +1,35 @@
+"""Members of groups larger than one block are joined exactly as if all were compared; rows are made up here."""
+
+import random
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from feedlane.llm import near_documents
+from feedlane.llm.blocks import nearest_root, runs
+
+
+def _near(frames):
+    for group in runs(frames, ["grp", "lo", "hi"]):
+        ids, at = group["id"].to_numpy(), group["at"].to_numpy()
+        roots = nearest_root(np.abs(at[:, None] - at[None, :]) <= 1, ids)
+        yield pd.DataFrame({"a": ids[roots != ids], "b": roots[roots != ids]}, dtype="int64")
+
+
+@pytest.mark.parametrize("block", [4, 1000])
+def test_large_groups_lose_no_link(spark, monkeypatch, block):
+    monkeypatch.setattr(near_documents, "BLOCK", block)
+    rng = random.Random(8)
+    # A cluster with two outliers, a chain in random order, two clusters of like size, a small group.
+    places = {1: [5] * 30 + [90, 200], 2: list(range(40)), 3: [1] * 15 + [9] * 15, 4: [1, 2, 7]}
+    ids = rng.sample(range(1000), sum(map(len, places.values())))
+    rows = [(group, ids.pop(), at) for group, mine in places.items() for at in mine]
+    frame = spark.createDataFrame(rows, "grp long, id long, at long")
+    found = {r.node: r.component for r in near_documents._grouped(frame, "grp", "id", _near).collect()}
+
+    root = {i: i for _, i, _ in rows}
+    for _ in rows:
+        for g, i, at in rows:
+            root[i] = min(root[j] for h, j, other in rows if h == g and abs(at - other) <= 1)
+    assert {i: found.get(i, i) for i in root} == root
