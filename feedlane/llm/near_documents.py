@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -152,44 +152,6 @@ def _confirm(rule: Rule):
     return confirm
 
 
-def _grouped(members: DataFrame, group: str, member: str, link: Callable) -> DataFrame:
-    """``node, component``: the members that links join, directly or through others of their group.
-
-    Groups beyond one block are linked within blocks first, then by one member for each set that is
-    joined already. Only members still apart from most of their group are compared with all of it. So
-    a large group of copies moves about once, and no link between two of its parts is lost.
-    """
-
-    def links(rows: DataFrame) -> DataFrame:
-        return saved(gather(rows, group, "lo", "hi").mapInPandas(link, "a long, b long"), "links")
-
-    def with_roots(found: DataFrame) -> DataFrame:
-        joined = large.join(components(found).withColumnRenamed("node", member).withColumnRenamed("component", "root"), member, "left")
-        return saved(joined.withColumn("root", F.coalesce("root", member)), "rooted")
-
-    blocks = pair_blocks(members, group, member, BLOCK)
-    found = links(blocks.where("lo = hi"))
-    large = blocks.where("lo = hi").join(blocks.where("lo < hi").select(group).distinct(), group, "left_semi")
-    large = saved(large.drop("lo", "hi"), "large-groups")
-    if large.isEmpty():
-        return components(found)
-    tops = with_roots(found).where(F.col("root") == F.col(member)).drop("root", "part")
-    found = saved(found.unionByName(links(pair_blocks(tops, group, member, BLOCK))), "links")
-
-    rooted = with_roots(found)
-    sizes = rooted.groupBy(group, "root").agg(F.count("*").alias("n"))
-    main = sizes.groupBy(group).agg(
-        F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("roots")
-    ).where("roots > 1").select(group, F.col("most.root").alias("main"), (F.col("n") - F.col("most.n")).alias("others"))
-    apart = rooted.join(main, group)
-    parts = rooted.groupBy(group).agg(F.collect_set("part").alias("parts"))
-    few = apart.where(F.col("others") <= BLOCK).join(parts, group)
-    everywhere = F.when(F.col("root") == F.col("main"), F.array("part")).otherwise(F.col("parts"))
-    few = few.withColumn("lo", F.explode(everywhere)).withColumn("hi", F.col("lo")).select(*members.columns, "part", "lo", "hi")
-    many = pair_blocks(apart.where(F.col("others") > BLOCK).select(*members.columns), group, member, BLOCK)
-    return components(found.unionByName(links(few)).unionByName(links(many.where("lo < hi"))))
-
-
 def near_document_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Group documents with near copies; ``doc_id, n_shingles, component_id, kept`` per document.
 
@@ -222,7 +184,8 @@ def near_document_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     probes = saved(probes, "probes")
     shared = probes.groupBy("key").count().where("count > 1").select("key")
     members = probes.join(shared, "key").join(sets.select("rep", "signature"), "rep")
-    candidates = _grouped(saved(members, "buckets"), "key", "rep", _close_signatures)
+    buckets = gather(pair_blocks(saved(members, "buckets"), "key", "rep", BLOCK), "key", "lo", "hi")
+    candidates = components(saved(buckets.mapInPandas(_close_signatures, "a long, b long"), "close-signatures"))
 
     def full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -231,7 +194,8 @@ def near_document_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 
     texts = docs.select("doc_id", "text").join(candidates.withColumnRenamed("node", "doc_id"), "doc_id")
     whole = saved(texts.mapInPandas(full_sets, "doc_id long, component long, shingles binary"), "whole-sets")
-    linked = _grouped(whole, "component", "doc_id", _confirm(rule))
+    compared = gather(pair_blocks(whole, "component", "doc_id", BLOCK), "component", "lo", "hi")
+    linked = components(saved(compared.mapInPandas(_confirm(rule), "a long, b long"), "confirmed-links"))
 
     named = sets.join(linked.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", "n_shingles", F.coalesce("component", "rep").alias("component_id")
