@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 from feedlane.llm.components import components
 from feedlane.llm.tables import saved
 
-#: Shorter lines repeat by chance and are left alone.
-MIN_CHARS = 16
 #: Edits between two near lines: enough for a changed word of common length.
 EDITS = 5
 #: Characters of the shorter line for each edit, so that short lines that differ in meaning stay.
 CHARS_PER_EDIT = 10
-#: Ids of lines to look up are broadcast up to this number (8 MB) and joined by shuffle beyond it.
-BROADCAST_IDS = 1_000_000
-#: Letters whose counts rule out most pairs before any text is read.
-_COUNTED = "etnaio"
-#: More characters, counted only for lines that are read again.
-_ALSO_COUNTED = ("srhldc", "umpgfw", "ybvk .", "012345", "6789,-")
+#: Letters whose counts rule out most pairs before they are aligned.
+_COUNTED = ("etnaio", "srhldc", "umpgfw", "ybvk .", "012345", "6789,-")
 
 
 def lines_of(text: str = "text") -> Column:
@@ -34,74 +28,50 @@ def allowed_edits(length: Column, edits: int) -> Column:
     return F.least(F.lit(edits), F.floor(length / CHARS_PER_EDIT).cast("int"))
 
 
-def _segment(index: Column, length: Column, edits: Column) -> tuple[Column, Column]:
-    """Start (from 1) and length of one of ``edits + 1`` near-equal segments of a line."""
-    short = F.floor(length / (edits + 1)).cast("int")
-    longer = F.greatest(F.lit(0), index - edits - 1 + length % (edits + 1))
-    size = short + F.when(index > edits - length % (edits + 1), 1).otherwise(0)
-    return index * short + longer + 1, size
+def length_class(length: Column, edits: int) -> Column:
+    """The shortest length that is cut into segments of the same size as this one.
 
-
-def _everywhere(length: Column, edits: int) -> Column:
-    return F.lit(edits)
-
-
-def index_keys(line: Column, edits: int, allowed=_everywhere) -> Column:
-    """One key per segment: its number, the line's length and the segment's text.
-
-    ``allowed(length, edits)`` gives the edits for lines of a length, ``edits`` at most.
-    """
-    return _segment_keys(line, [(0, index, 0) for index in range(edits + 1)], edits, allowed)
-
-
-def probe_keys(line: Column, edits: int, allowed=_everywhere) -> Column:
-    """Keys under which any line within the allowed edits, and no longer, has left a segment.
-
-    A segment that survived all edits has moved by no more than the edits before it, seen from the
-    left, and no more than those after it, seen from the right. Few starts satisfy both.
+    Lengths are rounded down to three binary digits, but never past one that allows fewer edits.
     """
-    places = []
-    for shorter in range(edits + 1):
-        for index in range(edits + 1):
-            rest = edits - index
-            places += [(shorter, index, move) for move in range(max(-index, shorter - rest), min(index, shorter + rest) + 1)]
-    return F.array_distinct(_segment_keys(line, places, edits, allowed))
-
+    dropped = F.greatest(F.length(F.bin(length)) - 3, F.lit(0))
+    rounded = F.call_function("shiftleft", F.call_function("shiftright", length, dropped), dropped)
+    return F.greatest(rounded, allowed_edits(length, edits) * CHARS_PER_EDIT)
 
-def _segment_keys(line: Column, places: list[tuple[int, int, int]], edits: int, allowed) -> Column:
-    """Keys for places: how much shorter the other line is, which of its segments, and how far that moved."""
 
-    def key(place: Column) -> Column:
-        shorter, index, move = place[0], place[1], place[2]
-        other = F.length(line) - shorter
-        most = allowed(other, edits)
-        start, size = _segment(index, other, most)
-        inside = (start + move >= 1) & (start + move + size - 1 <= F.length(line))
-        reached = most >= F.greatest(shorter, index + F.abs(move - shorter))
-        return F.when(reached & inside, F.xxhash64(index, other, F.substring(line, start + move, size)))
+def index_segments(lines: DataFrame, edits: int) -> DataFrame:
+    """``key, id``: each line (``id, line``) under its segments, one more than the edits it allows."""
+    own = lines.withColumn("cut", length_class(F.length("line"), edits))
+    return _segments(own, [(end, number, 0) for end in (0, 1) for number in range(edits // 2 + 1)], edits)
 
-    return F.array_compact(F.transform(F.lit([list(place) for place in places]), key))
 
+def probe_segments(lines: DataFrame, edits: int) -> DataFrame:
+    """``key, id``: each line under the parts that are segments of any near line no longer than it.
 
-def word_keys(line: Column, edits: int) -> Column:
-    """Keys of the longest pairs of neighbouring words, up to ``3 * edits + 1`` of them.
-
-    An edit changes at most three pairs, when it joins or parts two words. So of two lines within
-    ``edits``, one of which has more than ``3 * edits`` different pairs, both keep the first pair they
-    share, in an order common to all lines. Longer pairs are rarer and come first.
+    Segments are counted from the nearer end. Going through a line, its first segment with fewer edits
+    up to its end than segments is intact, and has exactly as many edits before it as segments. As the
+    same holds from the right, it has moved by no more places than segments lie between it and its end.
     """
-    words = F.split(line, " ", -1)
-    following = F.slice(words, F.lit(2), F.size(words))
-
-    def key(word: Column, after: Column) -> Column:
-        size = F.least(F.length(word) + F.length(after), F.lit(100)).cast("long")
-        return F.shiftrightunsigned(F.xxhash64(word, after), 8) - F.shiftleft(size, 56)
-
-    pairs = F.filter(F.zip_with(words, following, key), lambda k: k.isNotNull())
-    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, 3 * edits + 1)
-
-
-def _letter_counts(line: Column, letters: str = _COUNTED) -> Column:
+    length = F.length("line")
+    cuts = [F.when(allowed_edits(length - less, edits) >= less, length_class(length - less, edits)) for less in range(edits + 1)]
+    sought = lines.withColumn("cut", F.explode(F.array_distinct(F.array_compact(F.array(*cuts)))))
+    places = [(end, number, move) for end in (0, 1) for number in range(edits // 2 + 1) for move in range(-number, number + 1)]
+    return _segments(sought, places, edits)
+
+
+def _segments(lines: DataFrame, places: list[tuple[int, int, int]], edits: int) -> DataFrame:
+    """Keys for places: counted from the left (0) or right end (1), which segment, and how far it moved."""
+    place = F.explode(F.lit([list(p) for p in places]))
+    found = lines.withColumn("length", F.length("line")).withColumn("place", place)
+    end, number, move = (F.col("place")[i] for i in range(3))
+    allowed = allowed_edits(F.col("cut"), edits)
+    size = F.floor(F.col("cut") / (allowed + 1)).cast("int")
+    start = F.when(end == 0, number * size).otherwise(F.col("length") - (number + 1) * size) + move
+    inside = (number < F.floor((allowed + 2 - end) / 2)) & (start >= 0) & (start + size <= F.col("length"))
+    key = F.xxhash64(end, number, "cut", F.substring("line", start + 1, size))
+    return found.where(inside).select(key.alias("key"), "id")
+
+
+def _letter_counts(line: Column, letters: str) -> Column:
     """The counts of six letters in one number, ten bits each."""
     total = F.lit(0).cast("long")
     for place, letter in enumerate(letters):
@@ -113,7 +83,7 @@ def _letter_counts(line: Column, letters: str = _COUNTED) -> Column:
 def _count_gap(a: Column, b: Column) -> Column:
     """How far the letter counts of two lines are apart; an edit changes at most two of them by one each."""
     total = F.lit(0)
-    for place in range(len(_COUNTED)):
+    for place in range(len(_COUNTED[0])):
         apart = F.abs((F.shiftright(a, 10 * place) % 1024) - (F.shiftright(b, 10 * place) % 1024))
         total = total + F.least(apart, 1024 - apart)
     return total
@@ -130,15 +100,35 @@ def edit_distance(long: Column, short: Column, edits: int) -> Column:
     Bit-parallel edit distance in a band: a number holds, for the cells around the diagonal, where
     the distance rises or falls from one cell to the next, so that a few operations on whole numbers
     advance the band by a character. The distance is read along the diagonal that ends at the last
-    characters of both lines.
+    characters of both lines. It never falls on the way, so the rest is skipped once it is too large.
+    What both lines begin or end with is left out first.
     """
-    # One entry per character, also for those outside the basic plane.
-    a = F.regexp_extract_all(long, F.lit("(?s)."), F.lit(0))
-    b = F.regexp_extract_all(short, F.lit("(?s)."), F.lit(0))
     padding = F.array_repeat(F.lit(None).cast("string"), edits)
-    # A list of one value stands in for a variable, so that the lines are split once.
-    split = F.array(F.struct(F.concat(padding, a, padding).alias("padded"), b.alias("b")))
-    return F.transform(split, lambda pair: _band_distance(pair["padded"], pair["b"], edits))[0]
+
+    def split(pair: Column) -> Column:
+        # One entry per character, also for those outside the basic plane.
+        a, b = (F.regexp_extract_all(pair[side], F.lit("(?s)."), F.lit(0)) for side in ("long", "short"))
+        return F.struct(F.concat(padding, a, padding).alias("padded"), b.alias("b"))
+
+    # Lists of one value stand in for variables, so that each step is done once.
+    pair = F.array(F.struct(long.alias("long"), short.alias("short")))
+    middle = F.transform(F.transform(pair, _without_shared_start), _without_shared_start)
+    return F.transform(F.transform(middle, split), lambda pair: _band_distance(pair["padded"], pair["b"], edits))[0]
+
+
+def _without_shared_start(pair: Column) -> Column:
+    """Two lines less what both begin with, reversed, so that a second call takes off their shared end."""
+    long, short = pair["long"], pair["short"]
+
+    def longer(shared: Column, more: Column) -> Column:
+        same = F.substring(long, F.lit(1), shared + more) == F.substring(short, F.lit(1), shared + more)
+        return F.when(same, shared + more).otherwise(shared)
+
+    shared = F.aggregate(F.lit([1 << bit for bit in range(29, -1, -1)]), F.lit(0), longer)
+    rest = F.transform(F.array(shared), lambda start: F.struct(*[
+        F.reverse(F.substring(pair[side], start + 1, F.length(pair[side]))).alias(side) for side in ("long", "short")
+    ]))
+    return rest[0]
 
 
 def _band_distance(padded: Column, b: Column, edits: int) -> Column:
@@ -169,7 +159,7 @@ def _band_distance(padded: Column, b: Column, edits: int) -> Column:
 
             return F.transform(F.array(kept), shifted)[0]
 
-        return F.transform(F.array(equal), advance)[0]
+        return F.when(state["distance"] > edits, state).otherwise(F.transform(F.array(equal), advance)[0])
 
     rising = mask & ~((1 << edits) - 1)
     first = F.struct(F.lit(rising).alias("up"), F.lit(0).alias("down"), gap.alias("distance"))
@@ -177,38 +167,35 @@ def _band_distance(padded: Column, b: Column, edits: int) -> Column:
     return F.aggregate(steps, first, column, lambda state: state["distance"])
 
 
+def met_lines(docs: DataFrame, edits: int) -> DataFrame:
+    """``a, b``: ids of different lines that share a segment, each pair once."""
+    lines = docs.select(F.explode(lines_of()).alias("line")).where(F.length("line") >= CHARS_PER_EDIT)
+    lines = lines.select(F.xxhash64("line").alias("id"), "line")
+    # Copies of a line meet under its keys, so they are dropped there and no text is shuffled.
+    own = index_segments(lines, edits).repartition("key").distinct()
+    sought = probe_segments(lines, edits).repartition("key").distinct()
+    met = own.withColumnRenamed("id", "a").join(sought.withColumnRenamed("id", "b"), "key").where("a != b")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_lines(docs: DataFrame, edits: int) -> DataFrame:
     """``a, b``: ids of different lines within ``allowed_edits`` of each other, each pair once.
 
-    An id is the 64-bit hash of a line of at least MIN_CHARS characters. Lines of many words meet in
-    pairs of words, which are the same wherever edits move them; lines of few words meet in segments.
+    An id is the 64-bit hash of a line. The shorter of two near lines has a segment that no edit touches,
+    so the longer one finds it under that segment.
     """
-    lines = docs.select(F.explode(lines_of()).alias("line")).where(F.length("line") >= MIN_CHARS)
-    distinct = saved(lines.select(F.xxhash64("line").alias("id"), "line").dropDuplicates(["id"]), "lines")
-    line = F.col("line")
-    keyed = distinct.select("id", _letter_counts(line).alias("counts"), word_keys(line, edits).alias("pairs"), "line")
-    few = keyed.where(F.size("pairs") <= 3 * edits)
-
-    def under(frame: DataFrame, keys: Column, side: str) -> DataFrame:
-        return frame.select(F.explode(keys).alias("key"), F.col("id").alias(side), F.col("counts").alias(f"counts_{side}"))
-
-    alike = _count_gap(F.col("counts_a"), F.col("counts_b")) <= 2 * edits
-    by_words = under(keyed, F.col("pairs"), "a").join(under(keyed, F.col("pairs"), "b"), "key").where((F.col("a") < F.col("b")) & alike)
-    own, sought = index_keys(line, edits, allowed_edits), probe_keys(line, edits, allowed_edits)
-    by_segments = under(few, own, "a").join(under(few, sought, "b"), "key").where((F.col("a") != F.col("b")) & alike)
-    met = by_words.select("a", "b").unionByName(by_segments.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    pairs = saved(met.distinct(), "line-pairs")
-
+    pairs = saved(met_lines(docs, edits), "line-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = F.broadcast(ids) if pairs.count() * 2 <= BROADCAST_IDS else ids
-    counts = F.array(*[_letter_counts(line, letters) for letters in (_COUNTED, *_ALSO_COUNTED)])
-    texts = saved(distinct.join(wanted, "id", "left_semi").withColumn("counts", counts), "line-texts")
+    lines = docs.select(F.explode(lines_of()).alias("line")).select(F.xxhash64("line").alias("id"), "line")
+    wanted = lines.join(ids, "id", "left_semi").dropDuplicates(["id"])
+    texts = saved(wanted.withColumn("counts", F.array(*[_letter_counts(F.col("line"), letters) for letters in _COUNTED])), "line-texts")
     left, right = texts.toDF("a", "line_a", "counts_a"), texts.toDF("b", "line_b", "counts_b")
     # Pairs are few bytes but much work, so they are dealt by number and not by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     both = pairs.repartition(tasks, "a", "b").join(left, "a").join(right, "b")
-    gaps = [_count_gap(F.col("counts_a")[i], F.col("counts_b")[i]) for i in range(1 + len(_ALSO_COUNTED))]
-    both = both.where(sum(gaps, F.lit(0)) <= 2 * edits)
+    gaps = [_count_gap(F.col("counts_a")[i], F.col("counts_b")[i]) for i in range(len(_COUNTED))]
+    close = F.abs(F.length("line_a") - F.length("line_b")) <= edits
+    both = both.where(close & (sum(gaps, F.lit(0)) <= 2 * edits))
     a_longer = F.length("line_a") >= F.length("line_b")
     long = F.when(a_longer, F.col("line_a")).otherwise(F.col("line_b"))
     short = F.when(a_longer, F.col("line_b")).otherwise(F.col("line_a"))
@@ -220,12 +207,27 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """The documents, each with its text less the lines that an earlier one repeats.
 
     Adds ``lines, dropped_lines, near_links``: how many lines the text had, how many were removed,
-    and how many other lines are near one of its own: within ``edits``, and a tenth of the shorter. Lines linked by edits or equal
-    form a class, and the first in order of ``doc_id`` and place stays. Shorter lines than MIN_CHARS
-    always stay. Null texts stay null; a text whose lines are all repeated becomes empty.
+    and how many other lines are near one of its own: within ``edits``, and a tenth of the shorter.
+    Columns of the input with these names give way. Lines linked by edits or equal form a class, and
+    the first in order of ``doc_id`` and place stays. Blank lines part paragraphs and always stay. Null
+    texts stay null; a text whose lines are all repeated becomes empty. Texts are judged at any length.
     """
+    added = ("lines", "dropped_lines", "near_links")
+    others = [c for c in docs.columns if c.lower() not in ("doc_id", "text", *added)]
+    return _judged(docs, edits).select("doc_id", *[F.col("row").getField(c).alias(c) for c in others], "text", *added)
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    """The same removal with all columns of the input; documents left without any text go as a whole."""
+    emptied = (F.col("dropped_lines") > 0) & (F.trim("text") == "")
+    columns = [F.col(c) if c in ("doc_id", "text") else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return _judged(docs, edits).where(~F.coalesce(emptied, F.lit(False))).select(*columns)
+
+
+def _judged(docs: DataFrame, edits: int) -> DataFrame:
+    """``doc_id, row, text, lines, dropped_lines, near_links``; ``row`` holds the other columns, whatever their names."""
     links = near_lines(docs, edits)
-    placed = docs.select("doc_id", F.posexplode(lines_of()).alias("at", "line")).where(F.length("line") >= MIN_CHARS)
+    placed = docs.select("doc_id", F.posexplode(lines_of()).alias("at", "line")).where(F.trim("line") != "")
     placed = saved(placed.select("doc_id", "at", F.xxhash64("line").alias("id")), "line-places")
     first = placed.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies"))
     near = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
@@ -242,9 +244,10 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     left = F.filter(lines_of(), lambda line, at: ~F.array_contains(F.col("dropped"), at))
     text = F.when(F.size(dropped) > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
-    others = [c for c in docs.columns if c not in ("text", "lines", "dropped_lines", "near_links", "dropped")]
-    return docs.select(*others, "text").join(changes, "doc_id", "left").select(
-        *others,
+    row = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+    return docs.select("doc_id", "text", row.alias("row")).join(changes, "doc_id", "left").select(
+        "doc_id",
+        "row",
         text.alias("text"),
         F.size(lines_of()).alias("lines"),
         F.size(dropped).alias("dropped_lines"),
