@@ -178,24 +178,34 @@ def met_lines(docs: DataFrame, edits: int) -> DataFrame:
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _lines_in(pairs: DataFrame, docs: DataFrame, *columns: Column) -> DataFrame:
+    """``id`` and the given columns of each line that a pair names.
+
+    The ids are written first, so that Spark knows their size before it decides whether texts must move.
+    """
+    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
+    lines = docs.select(F.explode(lines_of()).alias("line")).select(F.xxhash64("line").alias("id"), "line")
+    return saved(lines.join(ids, "id", "left_semi").select("id", *columns).dropDuplicates(["id"]), "line-details")
+
+
 def near_lines(docs: DataFrame, edits: int) -> DataFrame:
     """``a, b``: ids of different lines within ``allowed_edits`` of each other, each pair once.
 
     An id is the 64-bit hash of a line. The shorter of two near lines has a segment that no edit touches,
     so the longer one finds it under that segment.
     """
+    counts = F.array(*[_letter_counts(F.col("line"), letters) for letters in _COUNTED])
     pairs = saved(met_lines(docs, edits), "line-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    lines = docs.select(F.explode(lines_of()).alias("line")).select(F.xxhash64("line").alias("id"), "line")
-    wanted = lines.join(ids, "id", "left_semi").dropDuplicates(["id"])
-    texts = saved(wanted.withColumn("counts", F.array(*[_letter_counts(F.col("line"), letters) for letters in _COUNTED])), "line-texts")
-    left, right = texts.toDF("a", "line_a", "counts_a"), texts.toDF("b", "line_b", "counts_b")
+    measured = _lines_in(pairs, docs, F.length("line").alias("length"), counts.alias("counts"))
+    both = pairs.join(measured.toDF("a", "length_a", "counts_a"), "a").join(measured.toDF("b", "length_b", "counts_b"), "b")
+    gaps = [_count_gap(F.col("counts_a")[i], F.col("counts_b")[i]) for i in range(len(_COUNTED))]
+    alike = (F.abs(F.col("length_a") - F.col("length_b")) <= edits) & (sum(gaps, F.lit(0)) <= 2 * edits)
+    pairs = saved(both.where(alike).select("a", "b"), "line-pairs")
+
+    texts = _lines_in(pairs, docs, F.col("line"))
     # Pairs are few bytes but much work, so they are dealt by number and not by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = pairs.repartition(tasks, "a", "b").join(left, "a").join(right, "b")
-    gaps = [_count_gap(F.col("counts_a")[i], F.col("counts_b")[i]) for i in range(len(_COUNTED))]
-    close = F.abs(F.length("line_a") - F.length("line_b")) <= edits
-    both = both.where(close & (sum(gaps, F.lit(0)) <= 2 * edits))
+    both = pairs.repartition(tasks, "a", "b").join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     a_longer = F.length("line_a") >= F.length("line_b")
     long = F.when(a_longer, F.col("line_a")).otherwise(F.col("line_b"))
     short = F.when(a_longer, F.col("line_b")).otherwise(F.col("line_a"))
