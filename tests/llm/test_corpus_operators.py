@@ -296,6 +296,14 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean == {0: "é write [EMAIL] or [PHONE]", 1: "[IP] and 10.0.0.256", 2: "[CARD]", 3: texts[3], 4: None, 5: ""}
 
 
+def test_acceptance_is_learned_from_all_candidates(spark, monkeypatch):
+    rows = spark.range(20_500).select(F.col("id").cast("string").alias("found"), F.lit("").alias("before"), F.lit("").alias("after"), F.lit(0.0).alias("label"))
+    counted, save = [], personal_data.saved
+    monkeypatch.setattr(personal_data, "saved", lambda frame, name: counted.append(save(frame, name)) or counted[-1])
+    personal_data.learn_acceptance(rows)
+    assert [frame.count() for frame in counted] == [20_500]
+
+
 def test_long_runs_do_not_slow_the_patterns(spark):
     texts = ["1" * 50_000, "1 " * 30_000, "a" * 60_000, "a.b@c" * 9_000]
     found = documents(spark, texts).select("doc_id", personal_data.fixed_formats(F.col("text")).alias("spans")).collect()
