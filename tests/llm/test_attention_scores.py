@@ -90,3 +90,12 @@ def test_learns_what_follows_what(spark, rank_file):
 
 def test_empty_table(spark, rank_file):
     assert at.text_scores(spark.createDataFrame([], DOCS), rank_file).count() == 0
+
+
+def test_all_blocks_are_trained_on(spark):
+    """Each id occurs in one text only. The first step of all moves no id's numbers, the others do."""
+    texts = np.arange(6000).reshape(300, 20)
+    frame = spark.createDataFrame([(n, bytearray(at._packed(ids))) for n, ids in enumerate(texts)], "row long, ids binary")
+    model = at.train_model(frame, 6001)
+    untrained = at.Attention(model.group, model.slot, np.ones(6001))
+    assert (model.p["embed"] != untrained.p["embed"]).any(1).mean() > 0.5
