@@ -194,6 +194,17 @@ def plain_bpe(ranks, piece):
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
 
+def test_short_words_are_merged_without_the_index(rank_file, monkeypatch):
+    ranks = byte_pairs.read_ranks(rank_file)
+    pieces = ["a" * n for n in range(1, byte_pairs.SHORT + 3)] + [" the", "abcdthe", "otthab"]
+    replay, indexed = byte_pairs.MergeReplay(ranks), []
+    encode_long = replay._encode_long
+    monkeypatch.setattr(replay, "_encode_long", lambda words: indexed.extend(words) or encode_long(words))
+    found = replay.encode([p.encode() for p in pieces])
+    assert [memoryview(ids).cast("i").tolist() for ids in found] == [plain_bpe(ranks, p.encode()) for p in pieces]
+    assert [len(w) for w in indexed] == [byte_pairs.SHORT + 1, byte_pairs.SHORT + 2]
+
+
 def test_encoding_replays_merges_and_decodes_to_the_text(spark, rank_file):
     texts = [*(t for t in ODD if not t or len(t) < 99), "the abcd  the\n aaaaaaa 12's", *(words(i, 50) for i in range(20))]
     encoded = byte_pairs.encode_documents(documents(spark, texts), rank_file)
