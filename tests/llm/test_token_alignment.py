@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -99,3 +100,10 @@ def test_joining_fragments_is_associative(files):
 def test_empty_table(spark, files):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ta.link_statistics(ta.align_documents(empty, *files)).count() == 0
+
+
+def test_large_batches_are_handled_in_small_slices():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(10_000))})
+    slices = list(ta._slices([batch, batch.slice(0, 1)]))
+    assert max(s.num_rows for s in slices) <= 64
+    assert [n for s in slices for n in s.column(0).to_pylist()] == [*range(10_000), 0]
