@@ -22,6 +22,7 @@ from feedlane.llm import (
     toxicity,
 )
 from feedlane.llm.components import components
+from feedlane.llm.tables import probably_in
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -56,6 +57,15 @@ def test_components_follow_chains_and_hubs(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_rows_without_partners_stay_out_of_a_join(spark):
+    frame = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    left = probably_in(frame, "doc_id", frame.where("doc_id % 10 = 3").select("doc_id"))
+    assert left.columns == ["doc_id"]
+    assert left.where("doc_id % 10 = 3").count() == 5_000
+    assert left.count() < 10_000
+    assert probably_in(frame, "doc_id", frame.where("doc_id < 0")).count() == 0
+
+
 def test_near_documents_match_brute_force(spark):
     base = [words(i, 120) for i in range(6)]
     rng = random.Random(5)
