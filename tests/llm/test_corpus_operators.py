@@ -22,7 +22,7 @@ from feedlane.llm import (
     toxicity,
 )
 from feedlane.llm.components import components
-from feedlane.llm.tables import probably_in
+from feedlane.llm.tables import probably_in, saved
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -127,6 +127,23 @@ def test_near_lines_meet_in_a_segment(spark):
     assert near.join(index.join(probe, ["key", "id"]), "id", "left_anti").count() == 0
 
 
+def test_lines_without_pairs_do_not_move(spark, monkeypatch, capsys):
+    def explained(frame, name):
+        if name == "line-details":
+            frame.explain("extended")
+        return saved(frame, name)
+
+    monkeypatch.setattr(repeated_lines, "saved", explained)
+    docs = documents(spark, ["first line\nsecond line", "third line"])
+    a, b = (F.xxhash64(F.lit(line)) for line in ("first line", "third line"))
+    found = repeated_lines._lines_in(spark.range(1).select(a.alias("a"), b.alias("b")), docs, F.col("line"))
+    assert sorted(r.line for r in found.collect()) == ["first line", "third line"]
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    joins = [row for row in plan.splitlines() if "Join " in row]
+    # The deepest join comes first and only looks up bits; the one that moves texts follows.
+    assert len(joins) == 2 and "getbit" in joins[1]
+
+
 def test_first_of_repeated_lines_stays(spark):
     line = "a line that is long enough to be judged"
     texts = [f"{line}\nown text of the first", f"{line[:-1]}D\nown text of the second", line, None, "", "short\nshort"]
