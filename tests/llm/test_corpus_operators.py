@@ -182,6 +182,26 @@ def test_lines_with_a_changed_word_are_linked(spark):
     assert sorted(r.dropped_lines for r in rows) == [0, 1]
 
 
+def test_lines_that_only_share_a_part_are_not_listed_in_pairs(spark, monkeypatch):
+    listed = {}
+
+    def counted(frame, name):
+        rows = saved(frame, name)
+        listed[name] = max(rows.count(), listed.get(name, 0))
+        return rows
+
+    monkeypatch.setattr(repeated_lines, "saved", counted)
+    monkeypatch.setattr(repeated_lines, "BLOCK", 100)
+    monkeypatch.setattr(repeated_lines, "ALIGNED_BLOCK", 50)
+    common = words(1, 20)
+    lines = [f"{common} {words(100 + i, 12, stock=5000)}" for i in range(300)]
+    lines += [lines[0] + "!", lines[7][:-2]]
+    links = {frozenset(r) for r in repeated_lines.near_lines(documents(spark, lines), repeated_lines.EDITS).collect()}
+    ids = [r.id for r in spark.createDataFrame(list(enumerate(lines)), "i int, t string").orderBy("i").select(F.xxhash64("t").alias("id")).collect()]
+    assert links == {frozenset((ids[0], ids[300])), frozenset((ids[7], ids[301]))}
+    assert max(listed.values()) < 20 * len(lines)  # all pairs would be 45,000
+
+
 def test_secrets_are_scanned_once_per_rule_version(spark, tmp_path):
     # Made-up credentials for this test.
     texts = ['token = "abcdef1"', 'token = "abcdef1"', "AKIA" + "Z" * 16, "0123456789abcdef01234567", None, "token=short password: 'x'"]
